@@ -182,3 +182,124 @@ p AS (
   WHERE r.sent_time >= TIMESTAMP '2026-03-03 00:00:00' AND r.sent_time < TIMESTAMP '2026-03-16 00:00:00')
 SELECT * FROM p WHERE temp_anomaly OR hum_anomaly
 """
+
+ENVELOPES_SQL = """
+SELECT topic, partition, "offset", value, parsed,
+       json_extract_string(jo, '$.machine_id') AS machine_id,
+       json_extract_string(jo, '$.topic') AS env_topic,
+       json_extract_string(jo, '$.mqtt_msg') AS mqtt_msg,
+       json_extract_string(jo, '$.sent_time') AS sent_time,
+       coalesce(json_exists(jo, '$.sent_time'), false) AS has_sent_time
+FROM (SELECT *, CASE WHEN parsed THEN jv END AS jo
+      FROM (SELECT *, coalesce(json_type(jv) = 'OBJECT', false) AS parsed
+            FROM (SELECT *, CASE WHEN json_valid(j) THEN j END AS jv
+                  FROM (SELECT DISTINCT ON (topic, partition, "offset") topic, partition, "offset", value,
+                               decode(value) AS j
+                        FROM sensor_messages))))
+"""
+
+ENVELOPE_PARSE_SQL = f"""
+SELECT topic, partition, "offset", parsed, machine_id, env_topic, mqtt_msg, sent_time FROM ({ENVELOPES_SQL})
+"""
+
+PAYLOAD_REQUIRED_SQL = f"""
+SELECT topic, partition, "offset", mqtt_msg FROM ({ENVELOPES_SQL}) WHERE parsed AND mqtt_msg IS NOT NULL
+"""
+
+_HEX = f"""
+SELECT *, CASE WHEN hex_reason IS NULL THEN decode(unhex(mqtt_msg)) END AS payload
+FROM (SELECT *, CASE WHEN NOT regexp_full_match(mqtt_msg, '([0-9a-fA-F]{{2}})*') THEN 'bad_hex'
+                     WHEN regexp_matches(mqtt_msg, '^(..)*[89a-fA-F]') THEN 'non_ascii' END AS hex_reason
+      FROM ({ENVELOPES_SQL}))
+"""
+
+PAYLOAD_HEX_DECODE_SQL = f"""
+SELECT topic, partition, "offset", payload, hex_reason AS reason FROM ({_HEX})
+WHERE parsed AND mqtt_msg IS NOT NULL
+"""
+
+_NUMBER = r"(?i)([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)(e[+-]?[0-9]+)?|nan|[+-]?inf(inity)?)"
+
+_TOKENS = f"""
+SELECT *, CASE WHEN len(tok) <> 2 THEN 'bad_token_count'
+               WHEN NOT (regexp_full_match(tok[1], '{_NUMBER}') AND regexp_full_match(tok[2], '{_NUMBER}'))
+               THEN 'bad_number' END AS num_reason
+FROM (SELECT *, regexp_extract_all(payload, '[^\\x09-\\x0D\\x1C-\\x20]+') AS tok FROM ({_HEX}))
+"""
+
+PAYLOAD_PARSE_SQL = f"""
+SELECT topic, partition, "offset",
+       CASE WHEN num_reason IS NULL THEN CAST(tok[1] AS DOUBLE) END AS temperature,
+       CASE WHEN num_reason IS NULL THEN CAST(tok[2] AS DOUBLE) END AS humidity,
+       num_reason AS reason
+FROM ({_TOKENS}) WHERE parsed AND mqtt_msg IS NOT NULL AND hex_reason IS NULL
+"""
+
+_SENT = r"\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?"
+
+SENT_TIME_CODEC_SQL = f"""
+SELECT topic, partition, "offset", sent_time AS text, parsed_time AS parsed,
+       strftime(parsed_time, '%Y-%m-%dT%H:%M:%S.%f') AS formatted
+FROM (SELECT *, CASE WHEN regexp_full_match(sent_time, '{_SENT}') THEN TRY_CAST(sent_time AS TIMESTAMP) END
+                AS parsed_time
+      FROM ({ENVELOPES_SQL}) WHERE parsed AND has_sent_time)
+"""
+
+DECODED_SQL = f"""
+SELECT topic, partition, "offset", value,
+       CASE WHEN reason IS NULL THEN machine_id END AS machine_id,
+       CASE WHEN reason IS NULL THEN CAST(tok[1] AS DOUBLE) END AS temperature,
+       CASE WHEN reason IS NULL THEN CAST(tok[2] AS DOUBLE) END AS humidity,
+       CASE WHEN reason IS NULL THEN t END AS sent_time,
+       reason
+FROM (SELECT *, CASE WHEN NOT parsed THEN 'bad_json'
+                     WHEN mqtt_msg IS NULL THEN 'missing_payload'
+                     WHEN hex_reason IS NOT NULL THEN hex_reason
+                     WHEN num_reason IS NOT NULL THEN num_reason
+                     WHEN machine_id IS NULL THEN 'missing_machine'
+                     WHEN t IS NULL THEN 'bad_time' END AS reason
+      FROM (SELECT *, CASE WHEN regexp_full_match(sent_time, '{_SENT}') THEN TRY_CAST(sent_time AS TIMESTAMP) END AS t
+            FROM ({_TOKENS})))
+"""
+
+STREAM_INGEST_SQL = f"""
+SELECT topic, partition, "offset", machine_id, temperature, humidity, sent_time, reason FROM ({DECODED_SQL})
+"""
+
+REJECT_SINK_SQL = f"""
+SELECT topic, partition, "offset", value, reason FROM ({DECODED_SQL}) WHERE reason IS NOT NULL
+"""
+
+STREAM_SINK_RETRY_SQL = f"""
+SELECT topic, partition, "offset", machine_id, temperature, humidity, sent_time FROM ({DECODED_SQL})
+WHERE reason IS NULL
+"""
+
+INGEST_RECONCILIATION_SQL = f"""
+WITH outcomes AS (
+  SELECT topic, partition, coalesce(reason, 'accepted') AS outcome, count(*) AS records
+  FROM ({DECODED_SQL}) GROUP BY ALL),
+copies AS (
+  SELECT topic, partition, 'replayed_copy' AS outcome, sum(n - 1) AS records
+  FROM (SELECT topic, partition, "offset", count(*) AS n FROM sensor_messages GROUP BY ALL) GROUP BY ALL)
+SELECT topic, partition, outcome, CAST(records AS BIGINT) AS records
+FROM (SELECT * FROM outcomes UNION ALL SELECT * FROM copies) WHERE records > 0
+"""
+
+TABLE_CONFORM_SQL = """
+SELECT 'sensor_data' AS table_name, id AS row_id, 'id_null' AS rule FROM sensor_data WHERE id IS NULL
+UNION ALL SELECT 'sensor_data', id, 'id_repeated' FROM sensor_data
+  WHERE id IN (SELECT id FROM sensor_data GROUP BY id HAVING count(*) > 1)
+UNION ALL SELECT 'sensor_data', id, 'machine_null' FROM sensor_data WHERE machine_id IS NULL
+UNION ALL SELECT 'anomaly_range', id, 'id_null' FROM anomaly_range WHERE id IS NULL
+UNION ALL SELECT 'anomaly_range', id, 'id_repeated' FROM anomaly_range
+  WHERE id IN (SELECT id FROM anomaly_range GROUP BY id HAVING count(*) > 1)
+UNION ALL SELECT 'anomaly_range', a.id, 'key_repeated' FROM anomaly_range a
+  JOIN (SELECT machine_id, method FROM anomaly_range WHERE machine_id IS NOT NULL AND method IS NOT NULL
+        GROUP BY ALL HAVING count(*) > 1) k USING (machine_id, method)
+UNION ALL SELECT 'anomaly_log', id, 'id_null' FROM anomaly_log WHERE id IS NULL
+UNION ALL SELECT 'anomaly_log', id, 'id_repeated' FROM anomaly_log
+  WHERE id IN (SELECT id FROM anomaly_log GROUP BY id HAVING count(*) > 1)
+"""
+
+READINGS_JDBC_SCAN_SQL = "SELECT * FROM sensor_data"
