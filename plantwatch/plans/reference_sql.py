@@ -303,3 +303,95 @@ UNION ALL SELECT 'anomaly_log', id, 'id_repeated' FROM anomaly_log
 """
 
 READINGS_JDBC_SCAN_SQL = "SELECT * FROM sensor_data"
+
+_RANGE = "sent_time BETWEEN TIMESTAMP '2026-03-09 00:00:00' AND TIMESTAMP '2026-03-12 00:00:00'"
+
+TEMPERATURE_SERIES_SQL = f"""
+SELECT sent_time AS time, temperature AS value, machine_id FROM sensor_data
+WHERE machine_id = 'chiller-000000' AND {_RANGE}
+"""
+
+HUMIDITY_SERIES_SQL = f"""
+SELECT sent_time AS time, humidity AS value, machine_id FROM sensor_data
+WHERE machine_id = 'chiller-000000' AND {_RANGE}
+"""
+
+TEMPERATURE_ANOMALY_POINTS_SQL = f"""
+SELECT sent_time AS time, temperature AS value, machine_id || ' (anomaly)' AS metric FROM anomaly_log
+WHERE machine_id = 'chiller-000000' AND temp_anomaly AND {_RANGE}
+"""
+
+HUMIDITY_ANOMALY_POINTS_SQL = f"""
+SELECT sent_time AS time, humidity AS value, machine_id || ' (anomaly)' AS metric FROM anomaly_log
+WHERE machine_id = 'chiller-000000' AND hum_anomaly AND {_RANGE}
+"""
+
+SERIES_OVERLAY_SQL = f"""
+SELECT time, value, machine_id AS metric FROM ({TEMPERATURE_SERIES_SQL})
+UNION ALL SELECT time, value, metric FROM ({TEMPERATURE_ANOMALY_POINTS_SQL})
+"""
+
+SENSOR_DASHBOARD_PANELS_SQL = f"""
+SELECT 'temperature' AS panel, machine_id AS series, sent_time AS time, temperature AS value FROM sensor_data WHERE {_RANGE}
+UNION ALL SELECT 'humidity', machine_id, sent_time, humidity FROM sensor_data WHERE {_RANGE}
+UNION ALL SELECT 'temperature', machine_id || ' (anomaly)', sent_time, temperature FROM anomaly_log
+  WHERE temp_anomaly AND {_RANGE}
+UNION ALL SELECT 'humidity', machine_id || ' (anomaly)', sent_time, humidity FROM anomaly_log
+  WHERE hum_anomaly AND {_RANGE}
+"""
+
+METRIC_SELECT_SQL = """
+SELECT * FROM metric_samples
+WHERE metric = 'kafka_topic_partition_current_offset'
+  AND NOT regexp_full_match(coalesce(labels['topic'], ''), '__.*')
+"""
+
+# Some stored NaNs carry a payload DuckDB's isnan() misses, so the text form is tested too.
+_NOT_NAN = "NOT (isnan(value) OR CAST(value AS VARCHAR) ILIKE '%nan%')"
+
+_ONCE = """
+SELECT metric, labels, ts, max(value) AS value FROM metric_samples
+WHERE metric IN ({metrics}) AND """ + _NOT_NAN + """ {extra} GROUP BY metric, labels, ts
+"""
+
+
+def _rates(samples: str) -> str:
+    """Trailing-minute counter rates on the 15 s grid over a samples query."""
+    return f"""
+WITH s AS ({samples}),
+e AS (SELECT s.*, epoch_us(ts) AS us,
+             (epoch_us(ts) // 15000000) * 15000000 + 15000000 * k AS end_us
+      FROM s CROSS JOIN range(1, 5) r(k)),
+d AS (SELECT *, lag(value) OVER (PARTITION BY metric, labels, end_us ORDER BY us) AS prev FROM e),
+g AS (SELECT metric, labels, end_us, count(*) AS n, max(us) - min(us) AS span,
+             sum(CASE WHEN prev IS NULL THEN 0 WHEN value >= prev THEN value - prev ELSE value END) AS total
+      FROM d GROUP BY metric, labels, end_us)
+SELECT metric, labels, make_timestamp(end_us) AS ts, total / (span / 1000000.0) AS rate FROM g WHERE n >= 2
+"""
+
+
+COUNTER_RATE_SQL = _rates(_ONCE.format(
+    metrics="'container_cpu_usage_seconds_total', 'kafka_topic_partition_current_offset'", extra=""))
+
+HOST_CPU_PERCENT_SQL = f"""
+SELECT labels['instance'] AS instance, labels['cpu'] AS cpu, ts, rate * 100 AS percent
+FROM ({_rates(_ONCE.format(metrics="'container_cpu_usage_seconds_total'", extra="AND labels['id'] = '/'"))})
+"""
+
+HOST_MEMORY_MB_SQL = f"""
+SELECT labels['instance'] AS instance, ts, value / 1024 / 1024 AS mb
+FROM ({_ONCE.format(metrics="'container_memory_usage_bytes'", extra="AND labels['id'] = '/'")})
+"""
+
+TOPIC_MESSAGE_RATE_SQL = f"""
+SELECT labels['topic'] AS topic, ts, sum(rate) AS rate
+FROM ({_rates(_ONCE.format(metrics="'kafka_topic_partition_current_offset'",
+                           extra="AND NOT regexp_full_match(coalesce(labels['topic'], ''), '__.*')"))})
+GROUP BY ALL
+"""
+
+CONSUMER_LAG_SQL = f"""
+SELECT labels['consumergroup'] AS consumergroup, labels['topic'] AS topic, labels['partition'] AS partition,
+       labels['instance'] AS instance, ts, value AS lag
+FROM ({_ONCE.format(metrics="'kafka_consumergroup_lag'", extra="")})
+"""
