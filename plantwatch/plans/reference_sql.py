@@ -395,3 +395,69 @@ SELECT labels['consumergroup'] AS consumergroup, labels['topic'] AS topic, label
        labels['instance'] AS instance, ts, value AS lag
 FROM ({_ONCE.format(metrics="'kafka_consumergroup_lag'", extra="")})
 """
+
+
+def _cooldown(rows: str, clock: str) -> str:
+    """Alerting rows of a recursive replay of the one-hour rule on ``clock``."""
+    same_key = ("{a}.machine_id IS NOT DISTINCT FROM {b}.machine_id "
+                "AND {a}.method IS NOT DISTINCT FROM {b}.method")
+    return f"""
+WITH RECURSIVE o AS (
+  SELECT *, row_number() OVER (PARTITION BY machine_id, method ORDER BY {clock}, id) AS rn
+  FROM ({rows}) WHERE {clock} IS NOT NULL),
+p AS (
+  SELECT o.*, (SELECT min(o2.rn) FROM o o2 WHERE {same_key.format(a="o2", b="o")}
+                 AND o2.{clock} >= o.{clock} + INTERVAL 3600 SECOND) AS nxt
+  FROM o),
+a AS (
+  SELECT machine_id, method, rn, nxt FROM p WHERE rn = 1
+  UNION ALL
+  SELECT p.machine_id, p.method, p.rn, p.nxt FROM a JOIN p ON {same_key.format(a="p", b="a")} AND p.rn = a.nxt)
+SELECT p.* EXCLUDE (rn, nxt) FROM p JOIN a ON {same_key.format(a="p", b="a")} AND p.rn = a.rn
+"""
+
+
+ALERT_COOLDOWN_SQL = f"""
+SELECT id AS log_id, machine_id, method, sent_time FROM ({_cooldown("SELECT * FROM anomaly_log", "sent_time")})
+"""
+
+ALERT_STATE_EXPIRY_SQL = f"""
+SELECT machine_id || '::' || method AS alert_key, machine_id, method, max(created_at) AS last_alert
+FROM ({_cooldown("SELECT * FROM anomaly_log WHERE created_at <= TIMESTAMP '2026-03-15 12:00:00'", "created_at")})
+GROUP BY ALL HAVING max(created_at) >= TIMESTAMP '2026-03-14 12:00:00'
+"""
+
+
+def _two_decimals(x: str) -> str:
+    return (f"CASE WHEN {x} IS NULL THEN 'null' WHEN isnan({x}) THEN 'NaN' "
+            f"WHEN {x} = 'infinity'::DOUBLE THEN 'Infinity' WHEN {x} = '-infinity'::DOUBLE THEN '-Infinity' "
+            f"ELSE CAST(CAST(CAST({x} AS VARCHAR) AS DECIMAL(38, 2)) AS VARCHAR) END")
+
+
+_RENDER = f"""
+SELECT id AS log_id, machine_id || '::' || method AS alert_key,
+       '[Anomaly alert] ' || coalesce(upper(method), 'null') || ' - machine_id: ' || coalesce(machine_id, 'null')
+         AS subject,
+       'method: ' || coalesce(method, 'null') || chr(10) || 'machine_id: ' || coalesce(machine_id, 'null') || chr(10)
+       || 'temperature: ' || {_two_decimals("temperature")} || chr(10)
+       || 'humidity: ' || {_two_decimals("humidity")} || chr(10)
+       || 'sent_time: ' || coalesce(strftime(sent_time, '%Y-%m-%d %H:%M:%S.%f'), 'null') AS body,
+       created_at
+FROM {{rows}}
+"""
+
+ALERT_RENDER_SQL = f"""
+SELECT log_id, alert_key, subject, body FROM ({_RENDER.format(rows="anomaly_log")})
+"""
+
+ALERT_OUTBOX_SINK_SQL = f"""
+SELECT log_id, alert_key, 'alerts@plant.invalid' AS sender, 'oncall@plant.invalid' AS receiver, subject, body,
+       created_at AS alert_time
+FROM ({_RENDER.format(rows="(" + _cooldown("SELECT * FROM anomaly_log", "created_at") + ")")})
+"""
+
+STREAM_ALERT_COOLDOWN_SQL = f"""
+SELECT id AS log_id, machine_id || '::' || method AS alert_key, machine_id, method, created_at AS alert_time,
+       temperature, humidity, sent_time
+FROM ({_cooldown("SELECT * FROM anomaly_log", "created_at")})
+"""
