@@ -397,13 +397,13 @@ FROM ({_ONCE.format(metrics="'kafka_consumergroup_lag'", extra="")})
 """
 
 
-def _cooldown(rows: str, clock: str) -> str:
+def _cooldown(rows: str, clock: str, ties: str = "id") -> str:
     """Alerting rows of a recursive replay of the one-hour rule on ``clock``."""
     same_key = ("{a}.machine_id IS NOT DISTINCT FROM {b}.machine_id "
                 "AND {a}.method IS NOT DISTINCT FROM {b}.method")
     return f"""
 WITH RECURSIVE o AS (
-  SELECT *, row_number() OVER (PARTITION BY machine_id, method ORDER BY {clock}, id) AS rn
+  SELECT *, row_number() OVER (PARTITION BY machine_id, method ORDER BY {clock}, {ties}) AS rn
   FROM ({rows}) WHERE {clock} IS NOT NULL),
 p AS (
   SELECT o.*, (SELECT min(o2.rn) FROM o o2 WHERE {same_key.format(a="o2", b="o")}
@@ -461,3 +461,37 @@ SELECT id AS log_id, machine_id || '::' || method AS alert_key, machine_id, meth
        temperature, humidity, sent_time
 FROM ({_cooldown("SELECT * FROM anomaly_log", "created_at")})
 """
+
+STREAM_SCORE_SQL = ANOMALY_FILTER_SQL
+
+STREAM_SCORE_GLOBAL_SQL = f"""
+WITH b AS ({LATEST_BOUNDS_PER_METHOD_SQL}),
+p AS (SELECT r.id AS reading_id, b.method, b.id AS bounds_id, r.machine_id, r.temperature, r.humidity, r.sent_time,
+             {TEMP_FLAG} AS temp_anomaly, {HUM_FLAG} AS hum_anomaly
+      FROM sensor_data r CROSS JOIN b)
+SELECT * FROM p WHERE temp_anomaly OR hum_anomaly
+"""
+
+EVENT_STREAM_SOURCE_SQL = """
+SELECT DISTINCT ON (topic, partition, "offset") topic, partition, "offset", key, value, timestamp FROM sensor_messages
+"""
+
+_PROCESSOR_FLAGGED = f"""
+WITH d AS ({DECODED_SQL}),
+t AS (SELECT DISTINCT ON (topic, partition, "offset") topic, partition, "offset", timestamp FROM sensor_messages),
+r AS (SELECT d.*, t.timestamp FROM d JOIN t USING (topic, partition, "offset") WHERE d.reason IS NULL),
+p AS (SELECT r.topic, r.partition, r."offset", r.timestamp, b.method, r.machine_id, r.temperature, r.humidity,
+             r.sent_time, {TEMP_FLAG} AS temp_anomaly, {HUM_FLAG} AS hum_anomaly
+      FROM r JOIN anomaly_range b ON r.machine_id = b.machine_id WHERE b.method IN ('quantile', 'iqr'))
+SELECT * FROM p WHERE temp_anomaly OR hum_anomaly
+"""
+
+SENSOR_EVENT_PROCESSOR_SQL = f"""
+WITH f AS ({_PROCESSOR_FLAGGED}),
+a AS ({_cooldown(_PROCESSOR_FLAGGED, "timestamp", 'partition, "offset"')})
+SELECT f.topic, f.partition, f."offset", f.method, f.machine_id, f.temperature, f.humidity, f.sent_time,
+       f.temp_anomaly, f.hum_anomaly,
+       EXISTS (SELECT 1 FROM a WHERE a.topic = f.topic AND a.partition = f.partition AND a."offset" = f."offset"
+               AND a.method = f.method) AS alerted
+FROM f
+"""
