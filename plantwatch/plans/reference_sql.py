@@ -495,3 +495,46 @@ SELECT f.topic, f.partition, f."offset", f.method, f.machine_id, f.temperature,
                AND a.method = f.method) AS alerted
 FROM f
 """
+
+CAPTURE_TOPIC_FILTER_SQL = """
+SELECT frame_time, mqtt_topic, mqtt_msg FROM mqtt_capture WHERE mqtt_topic = 'Temperature_and_Humidity'
+"""
+
+CAPTURE_PROJECT_FILL_SQL = """
+SELECT coalesce(mqtt_topic, 'null') AS topic, coalesce(mqtt_msg, 'null') AS mqtt_msg FROM mqtt_capture
+"""
+
+ENVELOPE_BUILD_SQL = """
+SELECT 'press-000007' AS machine_id, mqtt_topic AS topic, coalesce(mqtt_msg, 'null') AS mqtt_msg,
+       '2026-03-20T12:00:00.500000' AS sent_time
+FROM mqtt_capture WHERE mqtt_topic = 'Temperature_and_Humidity'
+"""
+
+_FRAME = r"([A-Z][a-z]{2}) (\d{1,2}), (\d{4}) (\d{2}:\d{2}:\d{2})(\.(\d+))? UTC"
+
+CAPTURE_BACKFILL_SQL = f"""
+WITH c AS (
+  SELECT coalesce(mqtt_msg, 'null') AS m, frame_time FROM mqtt_capture WHERE mqtt_topic = 'Temperature_and_Humidity'),
+h AS (
+  SELECT *, CASE WHEN NOT regexp_full_match(m, '([0-9a-fA-F]{{2}})*') THEN 'bad_hex'
+                 WHEN regexp_matches(m, '^(..)*[89a-fA-F]') THEN 'non_ascii' END AS hex_reason FROM c),
+t AS (
+  SELECT *, regexp_extract_all(CASE WHEN hex_reason IS NULL THEN decode(unhex(m)) END,
+                               '[^\x09-\x0D\x1C-\x20]+') AS tok FROM h),
+n AS (
+  SELECT *, coalesce(hex_reason, CASE WHEN len(tok) <> 2 THEN 'bad_token_count'
+               WHEN NOT (regexp_full_match(tok[1], '{_NUMBER}') AND regexp_full_match(tok[2], '{_NUMBER}'))
+               THEN 'bad_number' END) AS reason FROM t)
+SELECT 'press-000007' AS machine_id, m AS mqtt_msg,
+       CASE WHEN reason IS NULL THEN CAST(tok[1] AS DOUBLE) END AS temperature,
+       CASE WHEN reason IS NULL THEN CAST(tok[2] AS DOUBLE) END AS humidity,
+       CASE WHEN regexp_full_match(frame_time, '{_FRAME}') THEN TRY_CAST(
+         regexp_extract(frame_time, '{_FRAME}', 3) || '-' ||
+         lpad(CAST(list_position(['Jan','Feb','Mar','Apr','May','Jun','Jul','Aug','Sep','Oct','Nov','Dec'],
+                                 regexp_extract(frame_time, '{_FRAME}', 1)) AS VARCHAR), 2, '0') || '-' ||
+         lpad(regexp_extract(frame_time, '{_FRAME}', 2), 2, '0') || ' ' ||
+         regexp_extract(frame_time, '{_FRAME}', 4) || '.' ||
+         rpad(substr(regexp_extract(frame_time, '{_FRAME}', 6), 1, 6), 6, '0') AS TIMESTAMP) END AS sent_time,
+       reason
+FROM n
+"""
