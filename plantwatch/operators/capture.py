@@ -12,7 +12,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from plantwatch.functions.decode import hex_payload, measures
+from plantwatch.functions.decode import with_measures, with_payload
 from plantwatch.functions.times import ISO_MICROS, as_datetime
 
 SENSOR_TOPIC = "Temperature_and_Humidity"
@@ -58,11 +58,10 @@ def backfill_readings(rows: DataFrame, machine: str, msg_col: str = "mqtt_msg",
     reason is the first of bad_hex, non_ascii, bad_token_count and
     bad_number, or null for a reading.
     """
-    msg = fill_missing(F.col(msg_col))
-    h = hex_payload(msg)
-    m = measures(h["payload"])
-    reason = F.coalesce(h["reason"], m["reason"])
-    return rows.select(F.lit(machine).alias("machine_id"), msg.alias("mqtt_msg"),
-                       F.when(reason.isNull(), m["temperature"]).alias("temperature"),
-                       F.when(reason.isNull(), m["humidity"]).alias("humidity"),
-                       frame_time(F.col(time_col)).alias("sent_time"), reason.alias("reason"))
+    filled = rows.select(fill_missing(F.col(msg_col)).alias("mqtt_msg"), F.col(time_col).alias("_frame"))
+    decoded = with_measures(with_payload(filled))
+    reason = F.coalesce(F.col("hex_reason"), F.col("number_reason"))
+    return decoded.select(F.lit(machine).alias("machine_id"), "mqtt_msg",
+                          F.when(reason.isNull(), F.col("temperature")).alias("temperature"),
+                          F.when(reason.isNull(), F.col("humidity")).alias("humidity"),
+                          frame_time(F.col("_frame")).alias("sent_time"), reason.alias("reason"))
