@@ -1,38 +1,30 @@
 """A Parquet table replaced atomically by writing immutable versions.
 
 Each write goes to a new folder ``v=<n>`` and never touches older ones.
-Spark's committer writes ``_SUCCESS`` only after every task has
-committed, and readers take the highest version that has it, so a failed
+A version counts once its commit mark is written, after the data write
+has committed, and readers take the highest marked version, so a failed
 or half-written run leaves the table exactly as it was.
 """
 
 from __future__ import annotations
 
-import re
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-_VERSION = re.compile(r"/v=(\d+)/_SUCCESS$")
+from plantwatch.sources.marks import Marks
 
 
 class SnapshotTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.marks = Marks(spark, f"{self.path}/commits")
 
     def versions(self) -> list[int]:
         """Committed versions, oldest first."""
-        try:
-            listed = (self.spark.read.format("binaryFile").load(f"{self.path}/v=*/_SUCCESS")
-                      .select("path").collect())
-        except AnalysisException:
-            return []
-        found = (_VERSION.search(r.path) for r in listed)
-        return sorted(int(m.group(1)) for m in found if m)
+        return self.marks.all()
 
     def version_path(self, version: int) -> str:
-        return f"{self.path}/v={version:08d}"
+        return f"{self.path}/data/v={version:08d}"
 
     def latest(self) -> DataFrame | None:
         """The current table, or None before the first commit."""
@@ -42,6 +34,8 @@ class SnapshotTable:
     def commit(self, df: DataFrame) -> DataFrame:
         """Write ``df`` as the next version and return it as read back."""
         v = self.versions()
-        target = self.version_path((v[-1] + 1) if v else 1)
-        df.write.mode("errorifexists").parquet(target)
+        version = (v[-1] + 1) if v else 1
+        target = self.version_path(version)
+        df.write.mode("overwrite").parquet(target)
+        self.marks.add(version)
         return self.spark.read.parquet(target)
