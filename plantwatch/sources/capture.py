@@ -13,7 +13,8 @@ def read_capture_csv(spark: SparkSession, path: str, keep_time: bool = False) ->
     """Topic and payload (and optionally capture time) of a headed capture CSV.
 
     Every column is read as text, with no type inference: '0' and
-    '1883.0' stay as written and nothing is trimmed. A missing file or a
+    '1883.0' stay as written and nothing is trimmed. An empty field, quoted
+    or not, reads as null, as common CSV readers do. A missing file or a
     file without the two columns fails the job, as does a malformed row.
     The input order is kept in ``capture_seq`` for publishing in order.
     """
