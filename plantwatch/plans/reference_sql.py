@@ -538,3 +538,15 @@ SELECT 'press-000007' AS machine_id, m AS mqtt_msg,
        reason
 FROM n
 """
+
+MACHINE_DAILY_HEALTH_SQL = """
+WITH s AS (SELECT machine_id, CAST(sent_time AS DATE) AS day, count(*) AS readings
+           FROM sensor_data WHERE sent_time IS NOT NULL GROUP BY ALL),
+l AS (SELECT machine_id, CAST(sent_time AS DATE) AS day,
+             count(*) FILTER (WHERE method = 'quantile') AS quantile_anomalies,
+             count(*) FILTER (WHERE method = 'iqr') AS iqr_anomalies
+      FROM anomaly_log WHERE sent_time IS NOT NULL GROUP BY ALL)
+SELECT machine_id, day, coalesce(readings, 0) AS readings, coalesce(quantile_anomalies, 0) AS quantile_anomalies,
+       coalesce(iqr_anomalies, 0) AS iqr_anomalies
+FROM s FULL OUTER JOIN l USING (machine_id, day)
+"""
