@@ -52,3 +52,16 @@ def publish_folder(records: DataFrame, folder: str, label: str, partitions: int
 def read_folder(spark, folder: str) -> DataFrame:
     """Every record published to a topic folder."""
     return spark.read.parquet(folder).drop("publish")
+
+
+def kafka_stream(spark, servers: str, topic: str, max_offsets_per_trigger: int | None = None) -> DataFrame:
+    """Subscribe to a topic from the earliest offset; progress lives in the query checkpoint.
+
+    The Kafka source hands each offset to the query exactly once, so records
+    from it need no replay de-duplication.
+    """
+    reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+              .option("subscribe", topic).option("startingOffsets", "earliest"))
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    return reader.load()

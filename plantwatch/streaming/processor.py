@@ -72,7 +72,7 @@ class ProcessorSink(IngestSinks):
             decoded.unpersist()
 
 
-def run_processor(spark: SparkSession, source: str, sink: ProcessorSink, outbox: str, checkpoint: str,
+def run_processor(spark: SparkSession, source: str | DataFrame, sink: ProcessorSink, outbox: str, checkpoint: str,
                   max_files: int | None = None, cooldown: float = 3600.0) -> None:
     """Run both queries over everything available, resuming from ``checkpoint``."""
     records = deduplicated_records(spark, source, max_files)
