@@ -44,7 +44,10 @@ def build_envelopes(rows: DataFrame, machine: str, sent_time: str | datetime,
 def frame_time(text: Column) -> Column:
     """Naive timestamp of a capture time, truncated to microseconds; null if it does not read."""
     month_of = F.create_map(*[x for i, m in enumerate(MONTHS) for x in (F.lit(m), F.lit(f"{i + 1:02d}"))])
-    part = lambda i: F.regexp_extract(text, FRAME_TIME, i)
+
+    def part(i: int) -> Column:
+        return F.regexp_extract(text, FRAME_TIME, i)
+
     fraction = F.rpad(F.substring(part(6), 1, 6), 6, "0")
     iso = F.concat(part(3), F.lit("-"), F.try_element_at(month_of, part(1)), F.lit("-"), F.lpad(part(2), 2, "0"),
                    F.lit(" "), part(4), F.lit("."), fraction)

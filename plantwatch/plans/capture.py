@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from plantwatch.operators import capture as C
 from plantwatch.plans.ingest import encode_envelopes
-from plantwatch.session import work_path
 from plantwatch.sources import tables
 from plantwatch.sources.bus import publish_folder
 from plantwatch.sources.capture import read_capture_csv

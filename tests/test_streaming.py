@@ -1,10 +1,9 @@
 """Streams over folders of several files: restart, replay and reload."""
 
-import json
 import tempfile
-from datetime import datetime, timedelta
+from datetime import datetime
 
-from pyspark.sql import Row, functions as F
+from pyspark.sql import Row, Window, functions as F
 
 from plantwatch import schemas
 from plantwatch.functions.times import epoch_micros
@@ -20,7 +19,7 @@ from plantwatch.streaming.sinks import read_stream, run_available
 
 def split_into_files(df, folder, parts, order):
     """Write ``df`` as ``parts`` files in ``order`` so a stream sees several batches."""
-    ranked = df.withColumn("_r", F.ntile(parts).over(__import__("pyspark.sql", fromlist=["Window"]).Window.orderBy(*order)))
+    ranked = df.withColumn("_r", F.ntile(parts).over(Window.orderBy(*order)))
     for p in range(1, parts + 1):
         ranked.filter(F.col("_r") == p).drop("_r").coalesce(1).write.mode("append").parquet(folder)
 
