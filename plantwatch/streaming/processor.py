@@ -78,8 +78,8 @@ def run_processor(spark: SparkSession, source: str | DataFrame, sink: ProcessorS
     records = deduplicated_records(spark, source, max_files)
     run_available(records.writeStream.foreachBatch(sink.write).option("checkpointLocation", f"{checkpoint}/ingest"))
     log = read_stream(spark, f"{sink.log.path}/batch_id=*/*.parquet", FLAGGED)
-    alerts = stream_cooldown(log, F.col("timestamp"), F.unix_micros(F.col("timestamp")),
-                             ties=("partition", "offset"), cooldown=cooldown)
+    alerts = stream_cooldown(log, F.unix_micros(F.col("timestamp")), ties=("partition", "offset"),
+                             cooldown=cooldown)
     run_available(alerts.select(*I.RECORD_KEY, "method", F.col("timestamp").alias("alert_time"),
                                 "machine_id", "temperature", "humidity", "sent_time")
                   .writeStream.format("parquet").option("path", outbox)

@@ -55,7 +55,7 @@ def test_alert_stream_equals_batch_across_micro_batches(spark, sf0001):
     log = tables.anomaly_log(spark, sf0001).filter(F.col("created_at").isNotNull())
     split_into_files(log, f"{work}/log", 4, ["created_at", "id"])
     stream = read_stream(spark, f"{work}/log", schemas.ANOMALY_LOG, max_files=1)
-    passed = SA.stream_cooldown(stream, F.col("created_at").cast("timestamp"), epoch_micros(F.col("created_at")))
+    passed = SA.stream_cooldown(stream, epoch_micros(F.col("created_at")))
     for _ in range(2):
         run_available(passed.select("id").writeStream.format("parquet").option("path", f"{work}/out")
                       .option("checkpointLocation", f"{work}/ck"))
@@ -86,3 +86,28 @@ def test_scoring_reloads_ranges_every_batch(spark):
     write_reading(2)
     run_scoring(spark, f"{work}/readings", sink, f"{work}/ck")
     assert [r.reading_id for r in sink.log.read(LOG_ROWS).collect()] == [2]
+
+
+def test_alert_stream_keeps_rows_of_late_files(spark):
+    work = tempfile.mkdtemp(prefix="late-")
+    t0 = datetime(2026, 3, 1)
+
+    def write(rows):
+        spark.createDataFrame(
+            [Row(id=i, machine_id=m, temperature=1.0, humidity=1.0, sent_time=t, temp_anomaly=True,
+                 hum_anomaly=False, method="iqr", created_at=t) for i, m, t in rows],
+            schemas.ANOMALY_LOG).coalesce(1).write.mode("append").parquet(f"{work}/log")
+
+    stream = read_stream(spark, f"{work}/log", schemas.ANOMALY_LOG, max_files=1)
+    passed = SA.stream_cooldown(stream, epoch_micros(F.col("created_at"))).select("id")
+
+    def run():
+        run_available(passed.writeStream.format("parquet").option("path", f"{work}/out")
+                      .option("checkpointLocation", f"{work}/ck"))
+
+    from datetime import timedelta
+    write([(1, "A", t0 + timedelta(hours=10)), (2, "B", t0 + timedelta(hours=10))])
+    run()
+    write([(3, "C", t0), (4, "A", t0 + timedelta(hours=12))])
+    run()
+    assert sorted(r.id for r in spark.read.parquet(f"{work}/out").collect()) == [1, 2, 3, 4]
