@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from plantwatch.functions.times import ntz, shifted
 from plantwatch.operators.ids import dense_numbers
-from plantwatch.operators.quantiles import DEFAULT_MAX_GROUP, approx_quantiles, exact_quantiles
+from plantwatch.operators.quantiles import DEFAULT_MAX_GROUP, approx_quantile_columns, exact_quantiles
 from plantwatch.schemas import BOUNDS_COLUMNS, METHODS
 
 # Tail probabilities of the quantile method, and the quartiles of the IQR method.
@@ -67,10 +67,9 @@ def measure_quantiles(readings: DataFrame, probs: Sequence, exact: bool = True,
         return long.groupBy(*group).agg(*[
             F.max(F.when(F.col("measure") == m, F.col(f"q{i}"))).alias(f"{m}_q{i}")
             for m in MEASURES for i in range(len(probs))])
-    parts = [approx_quantiles(readings, group, probs, m, accuracy)
-             .select(*group, *[F.col(f"q{i}").alias(f"{m}_q{i}") for i in range(len(probs))])
-             for m in MEASURES]
-    return parts[0].join(parts[1], group)
+    sketches = approx_quantile_columns(MEASURES, probs, accuracy)
+    out = readings.groupBy(*group).agg(*[c.alias(f"_{m}") for m, c in zip(MEASURES, sketches)])
+    return out.select(*group, *[F.col(f"_{m}")[i].alias(f"{m}_q{i}") for m in MEASURES for i in range(len(probs))])
 
 
 def _bounds_row(method: str, lo_t, hi_t, lo_h, hi_h):
