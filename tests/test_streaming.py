@@ -31,7 +31,8 @@ def test_ingest_resumes_and_replays_without_loss_or_repeats(spark, sf0001):
     half = messages.filter(F.col("offset") % 2 == 0)
     split_into_files(half, source, 2, ["partition", "offset"])
     fault = FailingWrites("quarantine")
-    sinks = IngestSinks(spark, f"{work}/readings", f"{work}/quarantine", 100, before_write=fault, delay=0.01)
+    sinks = IngestSinks(spark, f"{work}/readings", f"{work}/quarantine", 100, before_write=fault, delay=0.01,
+                        readings_delay=0.01)
     try:
         run_ingest(spark, source, sinks, f"{work}/ck", max_files=1)
     except Exception:
