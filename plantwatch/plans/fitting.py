@@ -66,9 +66,12 @@ def _window_fit(spark, root, as_of, exact: bool, until=None) -> DataFrame:
 
 
 def write_staging(fit: DataFrame, path: str) -> DataFrame:
-    """Replace the staging table at ``path`` with ``fit`` and read it back."""
-    fit.write.mode("overwrite").parquet(path)
-    return fit.sparkSession.read.parquet(path)
+    """Replace the staging table at ``path`` with ``fit`` and read it back.
+
+    The staging table is a snapshot table: the new fit becomes the current
+    version and earlier fits are no longer read.
+    """
+    return SnapshotTable(fit.sparkSession, path).commit(fit)
 
 
 def bounds_staging_sink(spark: SparkSession, root: str, as_of=AS_OF, previous_as_of="2026-03-14 00:00:00",
@@ -139,7 +142,7 @@ def bounds_refresh_replay(spark: SparkSession, root: str, first_run="2026-03-14
     for i in range(runs):
         as_of = start + timedelta(seconds=every_seconds * i)
         table = refresh(spark, root, as_of, True, ranges, staging, until=as_of)
-        fitted = spark.read.parquet(staging).select("machine_id", "method")
+        fitted = SnapshotTable(spark, staging).latest().select("machine_id", "method")
         outputs.append(table.join(fitted, ["machine_id", "method"], "left_semi")
                        .select(F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz").alias("as_of"),
                                "id", "machine_id", "method", *BOUNDS_COLUMNS)

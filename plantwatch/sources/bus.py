@@ -2,17 +2,17 @@
 
 The folder transport lays records out like a topic: a record's partition
 is a hash of its key (records of one key share a partition), and offsets
-rise in input order within each partition. A publish is written under
-its own label, replacing any earlier attempt with the same label, so a
-retried publish adds no copies.
+rise in input order within each partition. Each publish carries a label
+and is committed once; publishing a committed label again adds nothing,
+so a retried publish adds no copies.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, functions as F
 
 from plantwatch.operators.ids import dense_numbers
+from plantwatch.sources.marks import Marks, fresh_folder
 
 
 def publish_kafka(records: DataFrame, servers: str, topic: str) -> None:
@@ -25,33 +25,42 @@ def publish_kafka(records: DataFrame, servers: str, topic: str) -> None:
 
 def publish_folder(records: DataFrame, folder: str, label: str, partitions: int = 2,
                    order_col: str = "capture_seq") -> DataFrame:
-    """Publish records to a topic folder and return the published records.
+    """Publish records to a topic folder once per ``label`` and return what is published.
 
     Partitions are ``pmod(xxhash64(key), partitions)``; records without a
-    key are spread by their order. Offsets continue after the partition's
-    largest offset from other publishes.
+    key are spread by their order. Offsets continue after each partition's
+    largest offset from earlier publishes. A label already published is
+    not written again, so a retried publish adds no copies.
     """
     spark = records.sparkSession
-    target = f"{folder.rstrip('/')}/publish={label}"
+    marks = Marks(spark, f"{folder.rstrip('/')}-commits")
+    done = marks.named()
+    if label in done:
+        return spark.read.parquet(done[label])
     part = F.when(F.col("key").isNotNull(), F.pmod(F.xxhash64("key"), F.lit(partitions)))
     part = part.otherwise(F.pmod(F.col(order_col), F.lit(partitions))).cast("int")
     keyed = records.select("key", "value", part.alias("partition"), order_col)
-    try:
-        others = (spark.read.parquet(folder).filter(F.col("publish") != F.lit(label))
-                  .groupBy("partition").agg(F.max("offset").alias("_prev")))
-    except AnalysisException:
+    if done:
+        others = (spark.read.parquet(*done.values()).groupBy("partition")
+                  .agg(F.max("offset").alias("_prev")))
+    else:
         others = spark.createDataFrame([], "partition int, _prev bigint")
     numbered = dense_numbers(keyed, ["partition", order_col], F.lit(0).cast("bigint"), "_n")
     firsts = numbered.groupBy("partition").agg(F.min("_n").alias("_first"))
     placed = (numbered.join(firsts, "partition").join(others, "partition", "left")
               .withColumn("offset", F.col("_n") - F.col("_first") + F.coalesce(F.col("_prev") + 1, F.lit(0))))
-    placed.select("key", "value", "partition", "offset").write.mode("overwrite").parquet(target)
+    target = fresh_folder(folder, "publish=")
+    placed.select("key", "value", "partition", "offset").write.mode("errorifexists").parquet(target)
+    marks.add(label, target)
     return spark.read.parquet(target)
 
 
 def read_folder(spark, folder: str) -> DataFrame:
     """Every record published to a topic folder."""
-    return spark.read.parquet(folder).drop("publish")
+    done = Marks(spark, f"{folder.rstrip('/')}-commits").named()
+    if not done:
+        return spark.createDataFrame([], "key binary, value binary, partition int, offset bigint")
+    return spark.read.parquet(*done.values())
 
 
 def kafka_stream(spark, servers: str, topic: str, max_offsets_per_trigger: int | None = None) -> DataFrame:

@@ -1,28 +1,46 @@
-"""Commit marks: a tiny table of integers that records finished writes.
+"""Commit marks: a small table recording which writes finished, and where.
 
-Spark's own ``_SUCCESS`` files are hidden from file listings, so a writer
-records each finished version or batch as one row in a marks table next
-to the data, written only after the data write has committed.
+Spark's own ``_SUCCESS`` files are hidden from file listings, and writers
+here never delete or overwrite anything, so each finished write records
+one row (its key and the folder it wrote) in a marks table next to the
+data, only after the data write has committed. Every mark, and every
+attempt's data, goes to a folder of its own.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession, functions as F
 
 
+def fresh_folder(parent: str, prefix: str) -> str:
+    """A new, never used folder name below ``parent``."""
+    return f"{parent.rstrip('/')}/{prefix}{uuid.uuid4().hex[:16]}"
+
+
 class Marks:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def add(self, n: int) -> None:
-        (self.spark.range(1).select(F.lit(n).cast("bigint").alias("mark"))
-         .write.mode("overwrite").parquet(f"{self.path}/n={n}"))
+    def add(self, key: int | str, location: str) -> None:
+        (self.spark.range(1).select(F.lit(str(key)).alias("mark"), F.lit(location).alias("location"))
+         .coalesce(1).write.mode("errorifexists").parquet(fresh_folder(self.path, "mark-")))
 
-    def all(self) -> list[int]:
+    def named(self) -> dict[str, str]:
+        """Finished keys and the folder each wrote (the first one, if written twice)."""
         try:
-            rows = self.spark.read.parquet(self.path).select("mark").distinct().collect()
+            rows = (self.spark.read.option("recursiveFileLookup", "true").parquet(self.path).groupBy("mark")
+                    .agg(F.min("location").alias("location")).collect())
         except AnalysisException:
-            return []
-        return sorted(int(r.mark) for r in rows)
+            return {}
+        return {r.mark: r.location for r in rows}
+
+    def locations(self) -> dict[int, str]:
+        """As :meth:`named`, for integer keys such as versions and batch ids."""
+        return {int(k): v for k, v in self.named().items()}
+
+    def all(self) -> list[int]:
+        return sorted(self.locations())

@@ -1,16 +1,16 @@
 """A Parquet table replaced atomically by writing immutable versions.
 
-Each write goes to a new folder ``v=<n>`` and never touches older ones.
-A version counts once its commit mark is written, after the data write
-has committed, and readers take the highest marked version, so a failed
-or half-written run leaves the table exactly as it was.
+Each write goes to a new folder and never touches older ones. A version
+counts once its commit mark is written, after the data write has
+committed, and readers take the highest marked version, so a failed or
+half-written run leaves the table exactly as it was.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plantwatch.sources.marks import Marks
+from plantwatch.sources.marks import Marks, fresh_folder
 
 
 class SnapshotTable:
@@ -23,19 +23,16 @@ class SnapshotTable:
         """Committed versions, oldest first."""
         return self.marks.all()
 
-    def version_path(self, version: int) -> str:
-        return f"{self.path}/data/v={version:08d}"
-
     def latest(self) -> DataFrame | None:
         """The current table, or None before the first commit."""
-        v = self.versions()
-        return self.spark.read.parquet(self.version_path(v[-1])) if v else None
+        found = self.marks.locations()
+        return self.spark.read.parquet(found[max(found)]) if found else None
 
     def commit(self, df: DataFrame) -> DataFrame:
         """Write ``df`` as the next version and return it as read back."""
         v = self.versions()
         version = (v[-1] + 1) if v else 1
-        target = self.version_path(version)
-        df.write.mode("overwrite").parquet(target)
-        self.marks.add(version)
+        target = fresh_folder(f"{self.path}/data", f"v={version:08d}-")
+        df.write.mode("errorifexists").parquet(target)
+        self.marks.add(version, target)
         return self.spark.read.parquet(target)

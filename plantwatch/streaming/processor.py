@@ -6,6 +6,11 @@ publishing anomaly log rows that keep their record's identity and broker
 time. The second reads that log as a stream and applies the per-key
 cooldown on broker time, writing alerts to an outbox. They are separate
 because streaming state cannot live inside ``foreachBatch``.
+
+The second query streams every attempt folder of the log. An attempt that
+wrote its rows but failed before its commit mark is replayed, so its rows
+can reach the alert query twice; a copy has the same time and tie as its
+original, so the cooldown suppresses it and no alert is repeated.
 """
 
 from __future__ import annotations
@@ -77,7 +82,7 @@ def run_processor(spark: SparkSession, source: str | DataFrame, sink: ProcessorS
     """Run both queries over everything available, resuming from ``checkpoint``."""
     records = deduplicated_records(spark, source, max_files)
     run_available(records.writeStream.foreachBatch(sink.write).option("checkpointLocation", f"{checkpoint}/ingest"))
-    log = read_stream(spark, f"{sink.log.path}/batch_id=*/*.parquet", FLAGGED)
+    log = read_stream(spark, f"{sink.log.path}/batch_id=*/attempt=*/*.parquet", FLAGGED)
     alerts = stream_cooldown(log, F.unix_micros(F.col("timestamp")), ties=("partition", "offset"),
                              cooldown=cooldown)
     run_available(alerts.select(*I.RECORD_KEY, "method", F.col("timestamp").alias("alert_time"),
