@@ -550,3 +550,15 @@ SELECT machine_id, day, coalesce(readings, 0) AS readings, coalesce(quantile_ano
        coalesce(iqr_anomalies, 0) AS iqr_anomalies
 FROM s FULL OUTER JOIN l USING (machine_id, day)
 """
+
+ALERT_BURST_SUMMARY_SQL = f"""
+WITH a AS ({_cooldown("SELECT * FROM anomaly_log", "sent_time")}),
+r AS (SELECT * FROM anomaly_log WHERE sent_time IS NOT NULL),
+g AS (SELECT a.id AS alert, count(r.id) AS suppressed, max(r.sent_time) AS last_suppressed
+      FROM a LEFT JOIN r ON r.machine_id IS NOT DISTINCT FROM a.machine_id AND r.method IS NOT DISTINCT FROM a.method
+        AND (r.sent_time > a.sent_time OR (r.sent_time = a.sent_time AND r.id > a.id))
+        AND r.sent_time < a.sent_time + INTERVAL 3600 SECOND
+      GROUP BY a.id)
+SELECT a.id AS log_id, a.machine_id, a.method, a.sent_time, g.suppressed, g.last_suppressed
+FROM a JOIN g ON g.alert = a.id
+"""
