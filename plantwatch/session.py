@@ -6,11 +6,18 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Adaptive execution re-plans joins from measured sizes, coalesces small
+# shuffle partitions toward the advisory size and splits skewed ones; set
+# spark.sql.shuffle.partitions high on a cluster and let it coalesce.
+# Parquet MIN/MAX/COUNT come from file footers where possible.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.parquet.aggregatePushdown": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
 }
