@@ -34,9 +34,10 @@ def publish_folder(records: DataFrame, folder: str, label: str, partitions: int
     """
     spark = records.sparkSession
     marks = Marks(spark, f"{folder.rstrip('/')}-commits")
+    committed = marks.location(label)
+    if committed is not None:
+        return spark.read.parquet(committed)
     done = marks.named()
-    if label in done:
-        return spark.read.parquet(done[label])
     part = F.when(F.col("key").isNotNull(), F.pmod(F.xxhash64("key"), F.lit(partitions)))
     part = part.otherwise(F.pmod(F.col(order_col), F.lit(partitions))).cast("int")
     keyed = records.select("key", "value", part.alias("partition"), order_col)

@@ -25,19 +25,29 @@ class Marks:
         self.spark = spark
         self.path = path.rstrip("/")
 
+    def _key_folder(self, key: int | str) -> str:
+        return f"{self.path}/key={key}"
+
     def add(self, key: int | str, location: str) -> None:
         (self.spark.range(1).select(F.lit(str(key)).alias("mark"), F.lit(location).alias("location"))
-         .coalesce(1).write.mode("errorifexists").parquet(fresh_folder(self.path, "mark-")))
+         .coalesce(1).write.mode("errorifexists").parquet(fresh_folder(self._key_folder(key), "mark-")))
 
-    def named(self) -> dict[str, str]:
-        """Finished keys and the folder each wrote (the first one, if written twice)."""
+    def _read(self, path: str) -> dict[str, str]:
         try:
-            rows = (self.spark.read.option("recursiveFileLookup", "true").parquet(self.path).groupBy("mark")
+            rows = (self.spark.read.option("recursiveFileLookup", "true").parquet(path).groupBy("mark")
                     .agg(F.min("location").alias("location")).collect())
         except AnalysisException:
             return {}
         return {r.mark: r.location for r in rows}
 
+    def location(self, key: int | str) -> str | None:
+        """The folder a finished key wrote, or None; reads only that key's marks."""
+        return self._read(self._key_folder(key)).get(str(key))
+
+    def named(self) -> dict[str, str]:
+        """Finished keys and the folder each wrote (the first one, if written twice)."""
+        return self._read(self.path)
+
     def locations(self) -> dict[int, str]:
         """As :meth:`named`, for integer keys such as versions and batch ids."""
         return {int(k): v for k, v in self.named().items()}
