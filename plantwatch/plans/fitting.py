@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -11,7 +11,7 @@ from plantwatch.schemas import BOUNDS_COLUMNS
 from plantwatch.session import work_path
 from plantwatch.sources import tables
 from plantwatch.sources.snapshots import SnapshotTable
-from plantwatch.functions.times import as_datetime
+from plantwatch.functions.times import as_datetime, epoch_micros, ntz
 
 FIT_TIME = "2026-03-16 00:00:00"
 AS_OF = "2026-03-15 00:00:00"
@@ -132,22 +132,46 @@ def bounds_refresh_replay(spark: SparkSession, root: str, first_run="2026-03-14
                           ranges_path: str | None = None) -> DataFrame:
     """Replay the five-minute refresh schedule, each run on the previous table.
 
-    Each run fits exactly over [as_of - 1 day, as_of). Output: one row per
-    run and fitted key with the ids after that run.
+    Each run fits exactly over [as_of - 1 day, as_of). The fits do not
+    depend on each other, so all runs are fitted in one pass: every reading
+    is keyed by the runs whose window holds it and the fit groups by
+    (machine, run). The upserts then apply in run order, each on the table
+    the previous run committed. Output: one row per run and fitted key with
+    the ids after that run.
     """
     ranges = SnapshotTable(spark, ranges_path or work_path(spark, "ranges"))
-    staging = work_path(spark, "bounds-staging")
     start = as_datetime(first_run)
+    as_ofs = [start + timedelta(seconds=every_seconds * i) for i in range(runs)]
+    fits = _all_run_fits(spark, root, as_ofs, every_seconds).checkpoint()
     outputs = []
-    for i in range(runs):
-        as_of = start + timedelta(seconds=every_seconds * i)
-        table = refresh(spark, root, as_of, True, ranges, staging, until=as_of)
-        fitted = SnapshotTable(spark, staging).latest().select("machine_id", "method")
-        outputs.append(table.join(fitted, ["machine_id", "method"], "left_semi")
+    for i, as_of in enumerate(as_ofs):
+        fit = fits.filter(F.col("_run") == i).drop("_run")
+        current = ranges.latest() or tables.bounds(spark, root)
+        table = ranges.commit(B.upsert_bounds(current, fit)).select(*RANGES_COLUMNS)
+        outputs.append(table.join(fit.select("machine_id", "method"), ["machine_id", "method"], "left_semi")
                        .select(F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz").alias("as_of"),
-                               "id", "machine_id", "method", *BOUNDS_COLUMNS)
-                       .checkpoint())
+                               "id", "machine_id", "method", *BOUNDS_COLUMNS))
     out = outputs[0]
     for o in outputs[1:]:
         out = out.unionByName(o)
     return out
+
+
+def _all_run_fits(spark: SparkSession, root: str, as_ofs: list, every_seconds: float) -> DataFrame:
+    """Exact fits of every run's trailing day, keyed by run index ``_run``."""
+    first, last = as_ofs[0], as_ofs[-1]
+    readings = tables.readings(spark, root).filter(
+        (F.col("sent_time") >= ntz(first - timedelta(days=1))) & (F.col("sent_time") < ntz(last)))
+    step_us = int(every_seconds * 1_000_000)
+    since_first = epoch_micros(F.col("sent_time")) - F.lit(int((first - datetime(1970, 1, 1)).total_seconds() * 1_000_000))
+    day_us = 86_400_000_000
+    # Run i holds t when as_of_i - 1 day <= t < as_of_i, i.e. for
+    # floor(d / step) + 1 <= i <= floor((d + day) / step), d = t - first run.
+    lowest = F.greatest(F.lit(0), F.floor(since_first / step_us).cast("int") + 1)
+    highest = F.least(F.lit(len(as_ofs) - 1), F.floor((since_first + day_us) / step_us).cast("int"))
+    keyed = (readings.withColumn("_lo", lowest).withColumn("_hi", highest)
+             .filter(F.col("_lo") <= F.col("_hi"))
+             .withColumn("_run", F.explode(F.sequence(F.col("_lo"), F.col("_hi"))))
+             .drop("_lo", "_hi"))
+    return B.fit_bounds(keyed, first, exact=True, group=["machine_id", "_run"]).withColumn(
+        "updated_at", F.element_at(F.array(*[ntz(a) for a in as_ofs]), F.col("_run") + 1))
