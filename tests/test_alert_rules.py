@@ -76,3 +76,13 @@ def test_two_decimals_rounds_shortest_form_half_away(spark):
     df = spark.createDataFrame([(1.005,), (2.675,), (-0.125,), (1e7,), (float("-inf"),)], "x double")
     assert [r[0] for r in df.select(two_decimals(F.col("x"))).collect()] == [
         "1.01", "2.68", "-0.13", "10000000.00", "-Infinity"]
+
+
+def test_state_expiry_keeps_exactly_one_day(spark):
+    from plantwatch.plans.alerts import cooldown_state
+    now = datetime(2026, 3, 15, 12)
+    df = log(spark, [(1, "A", "iqr", now - timedelta(seconds=86400), 1.0, 1.0),
+                     (2, "B", "iqr", now - timedelta(seconds=86401), 1.0, 1.0),
+                     (3, "C", "iqr", now + timedelta(seconds=1), 1.0, 1.0)])
+    got = [(r.alert_key, r.last_alert) for r in cooldown_state(df, now).collect()]
+    assert got == [("A::iqr", now - timedelta(seconds=86400))]
