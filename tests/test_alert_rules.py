@@ -86,3 +86,13 @@ def test_state_expiry_keeps_exactly_one_day(spark):
                      (3, "C", "iqr", now + timedelta(seconds=1), 1.0, 1.0)])
     got = [(r.alert_key, r.last_alert) for r in cooldown_state(df, now).collect()]
     assert got == [("A::iqr", now - timedelta(seconds=86400))]
+
+
+def test_markers_are_not_deduplicated(spark):
+    from plantwatch.operators.series import anomaly_points, overlay, measure_series
+    t = datetime(2026, 3, 10)
+    df = log(spark, [(1, "m-1", "quantile", t, 99.0, 1.0), (2, "m-1", "iqr", t, 99.0, 1.0),
+                     (3, "m-2", "iqr", t, 99.0, 1.0)])
+    points = anomaly_points(df, "temperature", "2026-03-09", "2026-03-12", "m-1").collect()
+    assert [(p.metric, p.value) for p in points] == [("m-1 (anomaly)", 99.0)] * 2
+    assert anomaly_points(df, "humidity", "2026-03-09", "2026-03-12", "m-1").count() == 0
