@@ -89,7 +89,7 @@ def test_state_expiry_keeps_exactly_one_day(spark):
 
 
 def test_markers_are_not_deduplicated(spark):
-    from plantwatch.operators.series import anomaly_points, overlay, measure_series
+    from plantwatch.operators.series import anomaly_points
     t = datetime(2026, 3, 10)
     df = log(spark, [(1, "m-1", "quantile", t, 99.0, 1.0), (2, "m-1", "iqr", t, 99.0, 1.0),
                      (3, "m-2", "iqr", t, 99.0, 1.0)])
