@@ -9,6 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from plantwatch.session import work_path
+
 #: Text bytes that one step of a Python worker holds at a time.
 SLICE_BYTES = 4 << 20
 
@@ -41,3 +43,13 @@ def free_name(df: DataFrame, wanted: str) -> str:
     while wanted.lower() in taken:
         wanted += "_"
     return wanted
+
+
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """Write rows to a fresh folder below the shared work folder and read them from there.
+
+    Later steps start from the files, also after executors are lost.
+    """
+    path = work_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

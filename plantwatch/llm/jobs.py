@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from plantwatch.llm import (packing, pieces, quality, repeats, secret_scan, sentences, token_files,
+from plantwatch.llm import (near_copies, packing, pieces, quality, repeats, secret_scan, sentences, token_files,
                              top_vectors)
 from plantwatch.llm.batches import documents
 from plantwatch.llm.tokens import read_vocabulary
@@ -90,3 +90,9 @@ def without_repeated_sentences(spark: SparkSession, root: str) -> DataFrame:
     """Every document without runs of sentences that an earlier document or passage has."""
     left = sentences.drop_repeated_runs(documents(spark, root).select("doc_id", "text"))
     return left.select("doc_id", "n_sentences", "n_removed", F.col("kept").alias("text"))
+
+
+def near_copies_of_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    found = near_copies.near_copy_groups(documents(spark, root))
+    return found.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"))

@@ -17,10 +17,9 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from plantwatch.llm.batches import free_name, slices, text_or_empty
+from plantwatch.llm.batches import free_name, slices, stored, text_or_empty
 from plantwatch.llm.hashing import Substrings
-from plantwatch.llm.suffixes import SEPARATOR, maximal_repeats
-from plantwatch.session import work_path
+from plantwatch.llm.suffixes import maximal_repeats
 
 #: Bytes of the short strings that represent a window, and text bytes of one suffix array.
 SEED, BUCKET_BYTES = 32, 1 << 20
@@ -63,8 +62,6 @@ def repeated_spans(docs: DataFrame, least: int = 200, text_column: str = "text")
 
     ``text_key`` is Spark's ``xxhash64`` of the text. Texts without repeats have no row. Spans may overlap.
     """
-    spark = docs.sparkSession
-
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 1, 2 << 20):
             texts = [text.encode() for text in batch.column(1).to_pylist()]
@@ -78,13 +75,9 @@ def repeated_spans(docs: DataFrame, least: int = 200, text_column: str = "text")
                  pa.array((stop - offset).astype(np.int32)), pa.array(seed.view(np.int64)), pa.array(whole.view(np.int64))],
                 names=["text_key", "start", "stop", "seed", "whole"])
 
-    path = work_path(spark, "stretches")
-    _keyed(docs, text_column).mapInArrow(cut, _STRETCHES).write.parquet(path)
-    found = spark.read.schema(_STRETCHES).parquet(path)
+    found = stored(_keyed(docs, text_column).mapInArrow(cut, _STRETCHES), "stretches")
     shared_seeds = found.groupBy("seed").agg(F.count("*").alias("n")).filter("n > 1").select("seed")
-    path = work_path(spark, "shared-stretches")
-    found.join(shared_seeds, "seed").write.parquet(path)
-    shared = spark.read.schema(_STRETCHES).parquet(path)
+    shared = stored(found.join(shared_seeds, "seed"), "shared-stretches")
 
     distinct = shared.groupBy("seed", "whole").agg(
         F.count("*").alias("n"), F.min(F.struct("text_key", "start", "stop")).alias("example"))
@@ -106,9 +99,7 @@ def repeated_spans(docs: DataFrame, least: int = 200, text_column: str = "text")
     parts = (texts.join(wanted, "text_key")
              .select("text_key", F.encode("text", "UTF-8").alias("bytes"), F.explode("wanted").alias("part"))
              .select("text_key", "part.*", F.expr("substring(bytes, part.start + 1, part.stop - part.start)").alias("bytes")))
-    path = work_path(spark, "contested-stretches")
-    parts.write.parquet(path)
-    parts = spark.read.parquet(path)
+    parts = stored(parts, "contested-stretches")
     size = parts.agg(F.sum(F.length("bytes"))).first()[0] or 0
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
