@@ -10,8 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from plantwatch.llm import (near_copies, packing, pieces, quality, repeats, secret_scan, sentences, token_files,
-                             top_vectors)
+from plantwatch.llm import (language_model, near_copies, packing, pieces, quality, repeats, secret_scan, sentences,
+                             token_files, top_vectors)
 from plantwatch.llm.batches import documents
 from plantwatch.llm.tokens import read_vocabulary
 from plantwatch.session import work_path
@@ -96,3 +96,11 @@ def near_copies_of_documents(spark: SparkSession, root: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     found = near_copies.near_copy_groups(documents(spark, root))
     return found.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"))
+
+
+def language_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document is under models learned from six of seven parts of the corpus."""
+    part = F.crc32(F.col("doc_id").cast("string")) % 7
+    scored = language_model.score_texts(documents(spark, root), part != 2)
+    return scored.select(F.col("id").alias("doc_id"), (~F.col("training")).alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score")
