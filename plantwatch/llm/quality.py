@@ -14,7 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from plantwatch.llm.batches import free_name, text_or_empty
+from plantwatch.llm.batches import free_name, stored, text_or_empty
 
 WORD_GAP = r"[\x20\x09-\x0D]+"
 #: Words in a window that must not come twice.
@@ -87,7 +87,7 @@ def fit_rules(signals: DataFrame, rounds: int = 50, trust: float = 0.2,
               false_alarms: float = 0.005) -> dict[str, dict[int, float]]:
     """Estimate, for each rule and vote, the log odds that the vote speaks for a good document.
 
-    ``signals`` has the columns of :func:`with_signals`; rows that fail outright need no votes and
+    ``signals`` has the columns of :func:`with_signals`, stored; rows that fail outright need no votes and
     are left out, so that they don't define what a bad document is. ``trust`` is the weight, as a share of the
     documents, of the starting belief. ``false_alarms`` bounds how often a rule may call a good
     document bad: defects seldom come together, so without a bound EM takes the most common one for
@@ -145,6 +145,7 @@ def keep_good(docs: DataFrame, least: float = 0.5, text_column: str = "text") ->
     empty or null text is dropped.
     """
     row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
-    rated = with_signals(docs.select(row, F.col(f"`{text_column}`").alias("text")))
+    # Stored, because a filter on the signals would otherwise be pushed below their steps and repeat them all.
+    rated = stored(with_signals(docs.select(row, F.col(f"`{text_column}`").alias("text"))).drop("text"), "rated-documents")
     kept = ~hard_failure() & (quality(fit_rules(rated)) >= least)
     return rated.filter(kept).select("row.*")
