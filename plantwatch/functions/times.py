@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, functions as F
 
 # Accepted send-time text: date, 'T' or one space, time, optional 1-6 digit fraction.
-SENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+SENT_TIME_PATTERN = r"\A\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 SPACE_MICROS = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 

@@ -29,7 +29,7 @@ from plantwatch.schemas import BOUNDS_COLUMNS, METHODS
 TAIL_LOW, TAIL_HIGH = Decimal("0.001"), Decimal("0.999")
 Q1, Q3 = Decimal("0.25"), Decimal("0.75")
 IQR_K = 10.0
-DEFAULT_ACCURACY = 10000
+DEFAULT_ACCURACY = 100_000
 MEASURES = ("temperature", "humidity")
 KEY = "machine_id"
 

@@ -20,7 +20,7 @@ MISSING = "null"
 # English three-letter month abbreviations of capture times, in calendar order.
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 # Capture time text, e.g. 'Mar 02, 2026 00:03:34.249885977 UTC'.
-FRAME_TIME = r"^([A-Z][a-z]{2}) (\d{1,2}), (\d{4}) (\d{2}:\d{2}:\d{2})(\.(\d+))? UTC$"
+FRAME_TIME = r"^([A-Z][a-z]{2}) (\d{1,2}), (\d{4}) (\d{2}:\d{2}:\d{2})(\.(\d+))? UTC\z"
 
 
 def sensor_rows(capture: DataFrame, topic: str = SENSOR_TOPIC, topic_col: str = "topic") -> DataFrame:

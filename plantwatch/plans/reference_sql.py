@@ -422,7 +422,7 @@ SELECT id AS log_id, machine_id, method, sent_time FROM ({_cooldown("SELECT * FR
 """
 
 ALERT_STATE_EXPIRY_SQL = f"""
-SELECT machine_id || '::' || method AS alert_key, machine_id, method, max(created_at) AS last_alert
+SELECT coalesce(machine_id, 'null') || '::' || coalesce(method, 'null') AS alert_key, machine_id, method, max(created_at) AS last_alert
 FROM ({_cooldown("SELECT * FROM anomaly_log WHERE created_at <= TIMESTAMP '2026-03-15 12:00:00'", "created_at")})
 GROUP BY ALL HAVING max(created_at) >= TIMESTAMP '2026-03-14 12:00:00'
 """
@@ -435,7 +435,7 @@ def _two_decimals(x: str) -> str:
 
 
 _RENDER = f"""
-SELECT id AS log_id, machine_id || '::' || method AS alert_key,
+SELECT id AS log_id, coalesce(machine_id, 'null') || '::' || coalesce(method, 'null') AS alert_key,
        '[Anomaly alert] ' || coalesce(upper(method), 'null') || ' - machine_id: ' || coalesce(machine_id, 'null')
          AS subject,
        'method: ' || coalesce(method, 'null') || chr(10) || 'machine_id: ' || coalesce(machine_id, 'null') || chr(10)
@@ -457,7 +457,7 @@ FROM ({_RENDER.format(rows="(" + _cooldown("SELECT * FROM anomaly_log", "created
 """
 
 STREAM_ALERT_COOLDOWN_SQL = f"""
-SELECT id AS log_id, machine_id || '::' || method AS alert_key, machine_id, method, created_at AS alert_time,
+SELECT id AS log_id, coalesce(machine_id, 'null') || '::' || coalesce(method, 'null') AS alert_key, machine_id, method, created_at AS alert_time,
        temperature, humidity, sent_time
 FROM ({_cooldown("SELECT * FROM anomaly_log", "created_at")})
 """

@@ -31,3 +31,8 @@ def sf001(data_dir):
 @pytest.fixture(scope="session")
 def sf0001(data_dir):
     return os.path.join(data_dir, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def sf01(data_dir):
+    return os.path.join(data_dir, "sf0.1")

@@ -4,7 +4,7 @@ import random
 from datetime import datetime, timedelta
 
 import pytest
-from pyspark.sql import Row
+from pyspark.sql import Row, functions as F
 
 from plantwatch import schemas
 from plantwatch.operators.cooldown import cooldown_alerts
@@ -19,11 +19,10 @@ def log(spark, rows):
              method=k, created_at=s) for i, m, k, s, t, h in rows], schemas.ANOMALY_LOG)
 
 
-@pytest.mark.parametrize("max_group", [1, 1000])
-def test_cooldown_example(spark, max_group):
+def test_cooldown_example(spark):
     secs = [0, 1800, 3599, 3600, 7199, 7200]
     df = log(spark, [(i, "A", "iqr", T0 + timedelta(seconds=s), 1.0, 1.0) for i, s in enumerate(secs)])
-    got = sorted(r.sent_time for r in cooldown_alerts(df, max_group=max_group).collect())
+    got = sorted(r.sent_time for r in cooldown_alerts(df).collect())
     assert got == [T0, T0 + timedelta(seconds=3600), T0 + timedelta(seconds=7200)]
 
 
@@ -36,7 +35,7 @@ def fold(times):
     return alerts
 
 
-def test_pointer_doubling_path_matches_sequential_rule(spark):
+def test_alerts_match_the_sequential_rule(spark):
     rnd = random.Random(3)
     rows, expected = [], set()
     for key in ("A", "B"):
@@ -49,9 +48,23 @@ def test_pointer_doubling_path_matches_sequential_rule(spark):
         rows += [(i, key, "quantile", s, 1.0, 1.0) for i, s in zip(ids, times)]
         expected |= set(fold(list(zip(times, ids))))
     df = log(spark, rows)
-    for max_group in (10, 10_000):
-        got = {r.id for r in cooldown_alerts(df, max_group=max_group).collect()}
-        assert got == expected
+    assert {r.id for r in cooldown_alerts(df).collect()} == expected
+
+
+@pytest.mark.parametrize("machine", ["A", None])
+def test_one_large_key_over_many_batches(spark, machine):
+    step = 7
+    rows = spark.range(60_000).select(
+        "id", F.lit(machine).cast("string").alias("machine_id"), F.lit("iqr").alias("method"),
+        F.timestamp_seconds(F.col("id") * step).cast("timestamp_ntz").alias("sent_time"))
+    got = sorted(r.id for r in cooldown_alerts(rows).select("id").collect())
+    apart = -(-3600 // step)
+    assert got == list(range(0, 60_000, apart))
+
+
+def test_missing_parts_of_an_alert_key_are_written_as_null(spark):
+    df = log(spark, [(1, None, "iqr", T0, 1.0, 1.0), (2, "A", None, T0, 1.0, 1.0)])
+    assert {r.log_id: r.alert_key for r in render_alerts(df).collect()} == {1: "null::iqr", 2: "A::null"}
 
 
 def test_null_times_are_skipped_and_ties_go_by_id(spark):

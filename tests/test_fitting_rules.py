@@ -1,7 +1,10 @@
 """Fitting, upsert and lookback rules on small hand-made tables."""
 
+import math
 from datetime import datetime
+from decimal import Decimal
 
+import numpy as np
 import pytest
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import Row
@@ -80,22 +83,21 @@ def test_exact_quantiles_property(spark, values, max_group):
     assert [row[f"q{i}"] for i in range(4)] == [brute_quantile(values, p) for p in probs]
 
 
-def test_approx_quantiles_stay_within_rank_error(spark, sf001):
+def test_approx_quantiles_stay_within_rank_error(spark, sf01):
     from plantwatch.sources import tables
-    r = tables.readings(spark, sf001)
+    r = tables.readings(spark, sf01)
     approx = B.quantile_bounds(r, "2026-03-16", exact=False).collect()
-    pdf = r.toPandas()
+    values = r.toPandas()
     for row in approx:
-        vals = sorted(v for v in pdf[pdf.machine_id == row.machine_id].temperature
-                      if v == v and abs(v) != INF)
-        if not vals:
-            continue
-        n = len(vals)
-        for p, got in (("0.001", row.min_temp), ("0.999", row.max_temp)):
-            target = brute_quantile(vals, p)
-            ranks = [i + 1 for i, v in enumerate(vals) if v == got]
-            want_rank = vals.index(target) + 1
-            assert ranks and min(abs(k - want_rank) for k in ranks) <= n / 10000 + 1
+        own = values[values.machine_id == row.machine_id]
+        for measure, short in (("temperature", "temp"), ("humidity", "humidity")):
+            vals = np.sort(own[measure][np.isfinite(own[measure])].to_numpy())
+            for p, got in (("0.001", row[f"min_{short}"]), ("0.999", row[f"max_{short}"])):
+                if not len(vals):
+                    continue
+                rank = max(1, math.ceil(Decimal(p) * len(vals)))
+                first, last = np.searchsorted(vals, got, "left") + 1, np.searchsorted(vals, got, "right")
+                assert first <= last and max(first - rank, rank - last, 0) <= len(vals) / 10_000
 
 
 def test_upsert_keeps_ids_takes_nulls_and_numbers_new_keys(spark):
