@@ -11,8 +11,8 @@ import os
 from array import array
 from collections.abc import Callable, Iterable
 
-#: Stretches remembered per worker, and the longest one worth remembering.
-REMEMBERED, REMEMBERED_CHARS = 800_000, 64
+#: Stretches remembered per worker and generation, and the longest one worth remembering.
+REMEMBERED, REMEMBERED_CHARS = 500_000, 64
 
 _workers: dict[int, "WordEncoder"] = {}
 
@@ -26,16 +26,20 @@ class WordEncoder(dict):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(vocabulary)
+        self._older: dict[str, bytes] = {}
 
     def __missing__(self, stretch: str) -> bytes:
-        packed = array("I", self._tokenizer.encode(stretch, add_special_tokens=False).ids).tobytes()
+        packed = self._older.get(stretch)
+        if packed is None:
+            packed = array("I", self._tokenizer.encode(stretch, add_special_tokens=False).ids).tobytes()
         if len(stretch) <= REMEMBERED_CHARS:
             self[stretch] = packed
         return packed
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         """The packed ids of each text."""
-        if len(self) > REMEMBERED:
+        if len(self) > REMEMBERED:  # stretches still in use come back from the older generation
+            self._older = dict(self)
             self.clear()
         return [b"".join(map(self.__getitem__, text.replace("\n", " ").split(" "))) for text in texts]
 
