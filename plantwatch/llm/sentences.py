@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from plantwatch.llm.batches import free_name, text_or_empty
+from plantwatch.llm.batches import free_name, stored, text_or_empty
 
 #: Between a full stop, question or exclamation mark with a space, or a line feed, and what follows.
 SENTENCE_START = r"(?<=[.!?]\s|\n)(?=\S)"
@@ -30,8 +30,8 @@ def drop_repeated_runs(docs: DataFrame, run: int = 3, id_column: str = "doc_id",
 
     hashes = F.transform(F.split(text, SENTENCE_START), lambda sentence: F.xxhash64(F.trim(F.regexp_replace(sentence, r"\s+", " "))))
     starts = docs.select(identity.alias("doc"), hashes.alias("hashes")).filter(F.size("hashes") >= run)
-    runs = starts.select("doc", F.posexplode(F.transform(
-        F.sequence(F.lit(0), F.size("hashes") - run), lambda i: F.xxhash64(*(F.get("hashes", i + k) for k in range(run))))).alias("at", "hash"))
+    runs = stored(starts.select("doc", F.posexplode(F.transform(
+        F.sequence(F.lit(0), F.size("hashes") - run), lambda i: F.xxhash64(*(F.get("hashes", i + k) for k in range(run))))).alias("at", "hash")), "sentence-runs")
     first = runs.groupBy("hash").agg(F.count("*").alias("n"), F.min(F.struct("doc", "at")).alias("first")).filter("n > 1")
     again = (runs.join(first, "hash").filter(F.struct("doc", "at") != F.col("first"))
              .groupBy("doc").agg(F.collect_set("at").alias(bad))
