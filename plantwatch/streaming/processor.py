@@ -1,16 +1,11 @@
-"""The whole consumer as two streaming queries.
-
-The first decodes bus records, stores readings and rejects, and scores
-the accepted readings against the current ranges (reloaded per batch),
-publishing anomaly log rows that keep their record's identity and broker
-time. The second reads that log as a stream and applies the per-key
-cooldown on broker time, writing alerts to an outbox. They are separate
-because streaming state cannot live inside ``foreachBatch``.
-
-The second query streams every attempt folder of the log. An attempt that
-wrote its rows but failed before its commit mark is replayed, so its rows
-can reach the alert query twice; a copy has the same time and tie as its
-original, so the cooldown suppresses it and no alert is repeated.
+"""The whole consumer as one streaming query.
+
+Each micro-batch decodes bus records, stores readings and rejects, and scores
+the accepted readings against the current ranges (reloaded per batch).
+Flagged rows go to the anomaly log with their record's identity and broker
+time. The per-key cooldown then runs on broker time over the log rows that
+this batch committed, and its alerts go to an outbox. A replayed batch skips
+what is already published, so its alerts always match the log.
 """
 
 from __future__ import annotations
@@ -22,10 +17,10 @@ from pyspark.sql import types as T
 
 from plantwatch.operators import ingest as I
 from plantwatch.operators import scoring as S
-from plantwatch.streaming.alerts import stream_cooldown
-from plantwatch.streaming.ingest import IngestSinks, deduplicated_records
+from plantwatch.streaming.alerts import AlertSink
+from plantwatch.streaming.ingest import IngestSinks, run_ingest
 from plantwatch.streaming.score import write_time
-from plantwatch.streaming.sinks import BatchTable, read_stream, run_available
+from plantwatch.streaming.sinks import BatchTable
 
 FLAGGED = T.StructType([
     T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
@@ -47,13 +42,19 @@ ALERTS = T.StructType([
 ])
 
 
+def _alert_rows(flagged: DataFrame) -> DataFrame:
+    return flagged.select(*[F.col("timestamp").alias(c) if c == "alert_time" else c for c in ALERTS.names])
+
+
 class ProcessorSink(IngestSinks):
-    """Ingest sinks plus the anomaly log of the readings each batch stores."""
+    """Ingest sinks plus the anomaly log of the readings each batch stores, and the alerts it raises."""
 
-    def __init__(self, spark: SparkSession, readings_path: str, quarantine_path: str, log_path: str,
-                 ranges: Callable[[], DataFrame], id_base: int):
+    def __init__(self, spark: SparkSession, readings_path: str, quarantine_path: str, log_path: str, outbox_path: str,
+                 ranges: Callable[[], DataFrame], id_base: int, cooldown: float = 3600.0):
         super().__init__(spark, readings_path, quarantine_path, id_base)
         self.log = BatchTable(spark, log_path)
+        self.alerts = AlertSink(spark, outbox_path, _alert_rows, time_col="timestamp", ties=("partition", "offset"),
+                                cooldown=cooldown)
         self.ranges = ranges
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
@@ -72,29 +73,21 @@ class ProcessorSink(IngestSinks):
                                  F.col("source_offset").alias("offset"), "timestamp", "reading_id", "method",
                                  *S.READING_COLS, "temp_anomaly", "hum_anomaly", write_time().alias("created_at"))
             self.log.publish(rows, batch_id)
+            self.alerts.write(self.log.batch(batch_id), batch_id)
             stored.unpersist()
         finally:
             decoded.unpersist()
 
 
-def run_processor(spark: SparkSession, source: str | DataFrame, sink: ProcessorSink, outbox: str, checkpoint: str,
-                  max_files: int | None = None, cooldown: float = 3600.0) -> None:
-    """Run both queries over everything available, resuming from ``checkpoint``."""
-    records = deduplicated_records(spark, source, max_files)
-    run_available(records.writeStream.foreachBatch(sink.write).option("checkpointLocation", f"{checkpoint}/ingest"))
-    log = read_stream(spark, f"{sink.log.path}/batch_id=*/attempt=*/*.parquet", FLAGGED)
-    alerts = stream_cooldown(log, F.unix_micros(F.col("timestamp")), ties=("partition", "offset"),
-                             cooldown=cooldown)
-    run_available(alerts.select(*I.RECORD_KEY, "method", F.col("timestamp").alias("alert_time"),
-                                "machine_id", "temperature", "humidity", "sent_time")
-                  .writeStream.format("parquet").option("path", outbox)
-                  .option("checkpointLocation", f"{checkpoint}/alerts"))
+def run_processor(spark: SparkSession, source: str | DataFrame, sink: ProcessorSink, checkpoint: str,
+                  max_files: int | None = None) -> None:
+    """Process every record available now, resuming from ``checkpoint``."""
+    run_ingest(spark, source, sink, checkpoint, max_files)
 
 
-def flagged_with_alerts(spark: SparkSession, sink: ProcessorSink, outbox: str) -> DataFrame:
+def flagged_with_alerts(sink: ProcessorSink) -> DataFrame:
     """Every flagged record and method, marked when it raised an alert."""
-    sent = (spark.read.schema(ALERTS).parquet(outbox)
-            .select(*I.RECORD_KEY, "method", F.lit(True).alias("_sent")))
+    sent = sink.alerts.outbox.read(ALERTS).select(*I.RECORD_KEY, "method", F.lit(True).alias("_sent"))
     flagged = sink.log.read(FLAGGED)
     return (flagged.join(sent, [*I.RECORD_KEY, "method"], "left")
             .select(*I.RECORD_KEY, "method", *S.READING_COLS, "temp_anomaly", "hum_anomaly",

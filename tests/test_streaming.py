@@ -1,20 +1,19 @@
 """Streams over folders of several files: restart, replay and reload."""
 
 import tempfile
-from datetime import datetime
+from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import Row, Window, functions as F
 
 from plantwatch import schemas
-from plantwatch.functions.times import epoch_micros
 from plantwatch.operators import ingest as I
 from plantwatch.operators.cooldown import cooldown_alerts
 from plantwatch.plans.streams import FailingWrites
 from plantwatch.sources import tables
-from plantwatch.streaming import alerts as SA
+from plantwatch.streaming.alerts import AlertSink, run_alerts
 from plantwatch.streaming.ingest import IngestSinks, ingest_outcomes, run_ingest
 from plantwatch.streaming.score import LOG_ROWS, ScoreSink, run_scoring
-from plantwatch.streaming.sinks import read_stream, run_available
 
 
 def split_into_files(df, folder, parts, order):
@@ -55,12 +54,10 @@ def test_alert_stream_equals_batch_across_micro_batches(spark, sf0001):
     work = tempfile.mkdtemp(prefix="alerts-")
     log = tables.anomaly_log(spark, sf0001).filter(F.col("created_at").isNotNull())
     split_into_files(log, f"{work}/log", 4, ["created_at", "id"])
-    stream = read_stream(spark, f"{work}/log", schemas.ANOMALY_LOG, max_files=1)
-    passed = SA.stream_cooldown(stream, epoch_micros(F.col("created_at")))
+    sink = AlertSink(spark, f"{work}/outbox", lambda alerts: alerts.select("id"))
     for _ in range(2):
-        run_available(passed.select("id").writeStream.format("parquet").option("path", f"{work}/out")
-                      .option("checkpointLocation", f"{work}/ck"))
-    got = sorted(r.id for r in spark.read.parquet(f"{work}/out").collect())
+        run_alerts(spark, f"{work}/log", sink, f"{work}/ck", max_files=1)
+    got = sorted(r.id for r in sink.outbox.read().collect())
     want = sorted(r.id for r in cooldown_alerts(log, time_col="created_at").collect())
     assert got == want
 
@@ -89,26 +86,33 @@ def test_scoring_reloads_ranges_every_batch(spark):
     assert [r.reading_id for r in sink.log.read(LOG_ROWS).collect()] == [2]
 
 
-def test_alert_stream_keeps_rows_of_late_files(spark):
+def log_rows(spark, rows):
+    """Anomaly log rows from (id, machine, hour of the log)."""
+    times = [datetime(2026, 3, 1) + timedelta(hours=hour) for _, _, hour in rows]
+    return spark.createDataFrame(
+        [Row(id=i, machine_id=machine, temperature=1.0, humidity=1.0, sent_time=time, temp_anomaly=True, hum_anomaly=False,
+             method="iqr", created_at=time) for (i, machine, _), time in zip(rows, times)], schemas.ANOMALY_LOG)
+
+
+def test_alerts_follow_the_clock_of_the_log_and_keep_late_rows(spark):
     work = tempfile.mkdtemp(prefix="late-")
-    t0 = datetime(2026, 3, 1)
-
-    def write(rows):
-        spark.createDataFrame(
-            [Row(id=i, machine_id=m, temperature=1.0, humidity=1.0, sent_time=t, temp_anomaly=True,
-                 hum_anomaly=False, method="iqr", created_at=t) for i, m, t in rows],
-            schemas.ANOMALY_LOG).coalesce(1).write.mode("append").parquet(f"{work}/log")
-
-    stream = read_stream(spark, f"{work}/log", schemas.ANOMALY_LOG, max_files=1)
-    passed = SA.stream_cooldown(stream, epoch_micros(F.col("created_at"))).select("id")
-
-    def run():
-        run_available(passed.writeStream.format("parquet").option("path", f"{work}/out")
-                      .option("checkpointLocation", f"{work}/ck"))
-
-    from datetime import timedelta
-    write([(1, "A", t0 + timedelta(hours=10)), (2, "B", t0 + timedelta(hours=10))])
-    run()
-    write([(3, "C", t0), (4, "A", t0 + timedelta(hours=12))])
-    run()
-    assert sorted(r.id for r in spark.read.parquet(f"{work}/out").collect()) == [1, 2, 3, 4]
+    sink = AlertSink(spark, f"{work}/outbox", lambda alerts: alerts.select("id"))
+    batches = [
+        [(1, "A", 10), (2, "B", 10), (3, None, 10)],
+        [(4, "C", 0), (5, "A", 10.5), (6, "B", 11), (7, None, 10.9)],  # C is late; A and the null machine wait
+        [(8, "A", 33.9), (9, "A", 34.5)],
+        [(10, "A", 34.8), (11, "D", 35.2)],
+    ]
+    for batch_id, rows in enumerate(batches):
+        sink.write(log_rows(spark, rows), batch_id)
+        sink.write(log_rows(spark, rows), batch_id)  # a replay changes nothing
+    assert sorted(r.id for r in sink.outbox.read().collect()) == [1, 2, 3, 4, 6, 8, 11]
+    known = [sorted(r.key for r in sink.last.batch(i).collect()) for i in range(4)]
+    a, b, c, d, no_machine = '["A","iqr"]', '["B","iqr"]', '["C","iqr"]', '["D","iqr"]', '[null,"iqr"]'
+    assert known == [[a, b, no_machine], [a, b, c, no_machine], [a, b], [a, d]]
+
+
+def test_alerts_need_the_state_of_the_batch_before(spark):
+    sink = AlertSink(spark, tempfile.mkdtemp(prefix="gap-") + "/outbox", lambda alerts: alerts.select("id"))
+    with pytest.raises(ValueError):
+        sink.write(log_rows(spark, [(1, "A", 0)]), 3)
