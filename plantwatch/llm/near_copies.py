@@ -4,8 +4,9 @@ Texts with equal shingle sets count as one from the start. Minimum hashes in ban
 similar, and compact sketches drop pairs that only share a passage. The clusters that remain are small or truly
 alike; within them a signature tree finds the links, each confirmed on the whole sets.
 
-The only chance of a missed link lies in the bands: below 1 in 10 million for a pair right at a
-similarity of 75 %, and falling fast above it.
+A link can be missed in two ways. A pair may share no band, with a chance below 1 in 10 million right at a similarity
+of 75 %, and falling fast above it. Or every band that it shares may begin and end with sets unlike
+both, since only those two are compared with the others; that takes a long passage common to many unlike documents.
 """
 
 from __future__ import annotations
