@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from plantwatch.functions.times import ntz, shifted
 from plantwatch.operators.ids import dense_numbers
-from plantwatch.operators.quantiles import DEFAULT_MAX_GROUP, approx_quantile_columns, exact_quantiles
+from plantwatch.operators.quantiles import approx_quantile_columns, exact_quantiles
 from plantwatch.schemas import BOUNDS_COLUMNS, METHODS
 
 # Tail probabilities of the quantile method, and the quartiles of the IQR method.
@@ -58,12 +58,12 @@ def _long_measures(readings: DataFrame, group: Sequence[str]) -> DataFrame:
 
 
 def measure_quantiles(readings: DataFrame, probs: Sequence, exact: bool = True,
-                      accuracy: int = DEFAULT_ACCURACY, max_group: int = DEFAULT_MAX_GROUP,
+                      accuracy: int = DEFAULT_ACCURACY,
                       group: Sequence[str] = (KEY,)) -> DataFrame:
     """Per group (default: machine), columns ``<measure>_q<i>`` per measure and probability."""
     group = list(group)
     if exact:
-        long = exact_quantiles(_long_measures(readings, group), [*group, "measure"], probs, max_group=max_group)
+        long = exact_quantiles(_long_measures(readings, group), [*group, "measure"], probs)
         return long.groupBy(*group).agg(*[
             F.max(F.when(F.col("measure") == m, F.col(f"q{i}"))).alias(f"{m}_q{i}")
             for m in MEASURES for i in range(len(probs))])
@@ -81,19 +81,17 @@ def _iqr_fence(q1, q3, k: float):
     return q1 - F.lit(k) * (q3 - q1), q3 + F.lit(k) * (q3 - q1)
 
 
-def quantile_bounds(readings: DataFrame, now, exact: bool = True, accuracy: int = DEFAULT_ACCURACY,
-                    max_group: int = DEFAULT_MAX_GROUP) -> DataFrame:
+def quantile_bounds(readings: DataFrame, now, exact: bool = True, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     """Quantile-method ranges, one row per machine."""
-    q = measure_quantiles(readings, [TAIL_LOW, TAIL_HIGH], exact, accuracy, max_group)
+    q = measure_quantiles(readings, [TAIL_LOW, TAIL_HIGH], exact, accuracy)
     return q.select(KEY, F.col("temperature_q0").alias("min_temp"), F.col("temperature_q1").alias("max_temp"),
                     F.col("humidity_q0").alias("min_humidity"), F.col("humidity_q1").alias("max_humidity"),
                     F.lit("quantile").alias("method"), ntz(now).alias("updated_at"))
 
 
-def quartiles(readings: DataFrame, exact: bool = True, accuracy: int = DEFAULT_ACCURACY,
-              max_group: int = DEFAULT_MAX_GROUP) -> DataFrame:
+def quartiles(readings: DataFrame, exact: bool = True, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     """First and third quartiles of both measures, one row per machine."""
-    q = measure_quantiles(readings, [Q1, Q3], exact, accuracy, max_group)
+    q = measure_quantiles(readings, [Q1, Q3], exact, accuracy)
     return q.select(KEY, F.col("temperature_q0").alias("q1_temp"), F.col("temperature_q1").alias("q3_temp"),
                     F.col("humidity_q0").alias("q1_hum"), F.col("humidity_q1").alias("q3_hum"))
 
@@ -116,11 +114,11 @@ def union_bounds(*fits: DataFrame) -> DataFrame:
 
 
 def fit_bounds(readings: DataFrame, now, exact: bool = True, k: float = IQR_K,
-               accuracy: int = DEFAULT_ACCURACY, max_group: int = DEFAULT_MAX_GROUP,
+               accuracy: int = DEFAULT_ACCURACY,
                group: Sequence[str] = (KEY,)) -> DataFrame:
     """Both methods from one quantile pass: two rows per machine (or group)."""
     group = list(group)
-    q = measure_quantiles(readings, [TAIL_LOW, TAIL_HIGH, Q1, Q3], exact, accuracy, max_group, group)
+    q = measure_quantiles(readings, [TAIL_LOW, TAIL_HIGH, Q1, Q3], exact, accuracy, group)
     t = [F.col(f"temperature_q{i}") for i in range(4)]
     h = [F.col(f"humidity_q{i}") for i in range(4)]
     rows = F.array(_bounds_row("quantile", t[0], t[1], h[0], h[1]),

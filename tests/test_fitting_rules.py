@@ -7,7 +7,7 @@ from decimal import Decimal
 import numpy as np
 import pytest
 from hypothesis import given, settings, strategies as st
-from pyspark.sql import Row
+from pyspark.sql import Row, functions as F
 
 from plantwatch import schemas
 from plantwatch.operators import bounds as B
@@ -59,15 +59,15 @@ def test_non_finite_values_are_left_out(spark):
     assert got[("B", "iqr")] == (None, None, None, None)
 
 
-@pytest.mark.parametrize("max_group", [1, 3, 1000])
-def test_large_group_path_matches_brute_force(spark, max_group):
+@pytest.mark.parametrize("accuracy, margin", [(1, 0.0), (20, 0.0), (20, None), (10_000, None)])
+def test_exact_quantiles_match_brute_force_whatever_the_sketch(spark, accuracy, margin):
     # Made-up values with ties, NaN and infinities spread over two groups.
     values = [float(v % 17) for v in range(300)] + [NAN, INF, -INF, None] + [2.5] * 40
     rows = [("g1" if i % 3 else "g2", v) for i, v in enumerate(values)]
     df = spark.createDataFrame(rows, "k string, value double")
     probs = ["0.001", "0.25", "0.5", "0.75", "0.999"]
     got = {r.k: [r[f"q{i}"] for i in range(len(probs))]
-           for r in exact_quantiles(df, ["k"], probs, max_group=max_group, buckets=4).collect()}
+           for r in exact_quantiles(df, ["k"], probs, accuracy=accuracy, margin=margin).collect()}
     for key in ("g1", "g2"):
         vals = [v for k, v in rows if k == key]
         assert got[key] == [brute_quantile(vals, p) for p in probs]
@@ -76,13 +76,26 @@ def test_large_group_path_matches_brute_force(spark, max_group):
 @settings(max_examples=15, deadline=None)
 @given(st.lists(st.floats(allow_nan=True, allow_infinity=True, width=32), min_size=1, max_size=60),
        st.sampled_from([2, 7, 10_000]))
-def test_exact_quantiles_property(spark, values, max_group):
+def test_exact_quantiles_property(spark, values, accuracy):
     df = spark.createDataFrame([("k", float(v)) for v in values], "k string, value double")
     probs = ["0.001", "0.25", "0.75", "0.999"]
-    row = exact_quantiles(df, ["k"], probs, max_group=max_group, buckets=3).first()
+    row = exact_quantiles(df, ["k"], probs, accuracy=accuracy).first()
     assert [row[f"q{i}"] for i in range(4)] == [brute_quantile(values, p) for p in probs]
 
 
+def test_exact_quantiles_of_one_large_group(spark):
+    # Made-up values: one group far larger than a sketch, and one without a key.
+    n = 400_000
+    df = spark.range(n).select(F.when(F.col("id") % 4 > 0, F.lit("hot")).alias("k"),
+                               F.pmod(F.xxhash64("id"), F.lit(90_001)).cast("double").alias("value"))
+    probs = ["0.001", "0.25", "0.75", "0.999"]
+    got = {r.k: [r[f"q{i}"] for i in range(4)] for r in exact_quantiles(df, ["k"], probs).collect()}
+    rows = df.toPandas()
+    for key, own in (("hot", rows[rows.k.notna()]), (None, rows[rows.k.isna()])):
+        ordered = np.sort(own.value.to_numpy())
+        assert got[key] == [ordered[max(1, math.ceil(Decimal(p) * len(ordered))) - 1] for p in probs]
+
+
 def test_approx_quantiles_stay_within_rank_error(spark, sf01):
     from plantwatch.sources import tables
     r = tables.readings(spark, sf01)
