@@ -9,10 +9,10 @@ from pyspark.sql import Row, Window, functions as F
 from plantwatch import schemas
 from plantwatch.operators import ingest as I
 from plantwatch.operators.cooldown import cooldown_alerts
-from plantwatch.plans.streams import FailingWrites
+from plantwatch.plans.streams import FailingWrites, deliver_records
 from plantwatch.sources import tables
 from plantwatch.streaming.alerts import AlertSink, run_alerts
-from plantwatch.streaming.ingest import IngestSinks, ingest_outcomes, run_ingest
+from plantwatch.streaming.ingest import OFFSET_BLOCK, IngestSinks, ingest_outcomes, number_by_offset, run_ingest
 from plantwatch.streaming.score import LOG_ROWS, ScoreSink, run_scoring
 
 
@@ -116,3 +116,30 @@ def test_alerts_need_the_state_of_the_batch_before(spark):
     sink = AlertSink(spark, tempfile.mkdtemp(prefix="gap-") + "/outbox", lambda alerts: alerts.select("id"))
     with pytest.raises(ValueError):
         sink.write(log_rows(spark, [(1, "A", 0)]), 3)
+
+
+def sparse_log(spark, rows=3_000, step=131):
+    """A made-up log with gaps over several offset blocks and two partitions."""
+    offset = F.col("id") * step
+    return spark.range(rows).select(
+        F.lit(None).cast("binary").alias("key"), F.encode(F.col("id").cast("string"), "UTF-8").alias("value"),
+        F.lit("t").alias("topic"), (F.col("id") % 2).cast("int").alias("partition"), offset.alias("offset"),
+        F.timestamp_seconds("id").alias("timestamp"), F.lit(0).alias("timestampType"))
+
+
+def test_stopped_delivery_resumes_without_loss_or_repeats(spark):
+    work = tempfile.mkdtemp(prefix="delivery-")
+    log = sparse_log(spark)
+    assert log.agg(F.max("offset")).first()[0] > 3 * OFFSET_BLOCK
+    again = log.filter("offset % 3 = 0")
+    split_into_files(log.unionByName(again), f"{work}/bus", 3, [F.xxhash64("offset", "partition")])
+    split_into_files(again, f"{work}/bus", 1, ["offset"])  # replayed once more, in another batch
+    got = deliver_records(spark, f"{work}/bus", work)
+    want = log.select(got.columns)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0
+
+
+def test_numbers_follow_the_log_over_offset_blocks(spark):
+    numbered = number_by_offset(sparse_log(spark), F.lit(7), "n").orderBy("partition", "offset").collect()
+    assert [r.n for r in numbered] == list(range(7, 7 + len(numbered)))
