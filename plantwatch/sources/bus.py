@@ -39,7 +39,7 @@ def publish_folder(records: DataFrame, folder: str, label: str, partitions: int
         return spark.read.parquet(committed)
     done = marks.named()
     part = F.when(F.col("key").isNotNull(), F.pmod(F.xxhash64("key"), F.lit(partitions)))
-    part = part.otherwise(F.pmod(F.col(order_col), F.lit(partitions))).cast("int")
+    part = part.otherwise(F.pmod(F.xxhash64(order_col), F.lit(partitions))).cast("int")
     keyed = records.select("key", "value", part.alias("partition"), order_col)
     if done:
         others = (spark.read.parquet(*done.values()).groupBy("partition")

@@ -16,7 +16,7 @@ def read_capture_csv(spark: SparkSession, path: str, keep_time: bool = False) ->
     '1883.0' stay as written and nothing is trimmed. An empty field, quoted
     or not, reads as null, as common CSV readers do. A missing file or a
     file without the two columns fails the job, as does a malformed row.
-    The input order is kept in ``capture_seq`` for publishing in order.
+    ``capture_seq`` keeps the capture order: files by name, then rows as they stand in a file.
     """
     raw = (spark.read.option("header", "true").option("inferSchema", "false")
            .option("mode", "FAILFAST").option("ignoreLeadingWhiteSpace", "false")
@@ -24,4 +24,7 @@ def read_capture_csv(spark: SparkSession, path: str, keep_time: bool = False) ->
     cols = [F.col(f"`{TOPIC_COLUMN}`").alias("topic"), F.col(f"`{PAYLOAD_COLUMN}`").alias("mqtt_msg")]
     if keep_time:
         cols.insert(0, F.col(f"`{TIME_COLUMN}`").alias("frame_time"))
-    return raw.select(*cols, F.monotonically_increasing_id().alias("capture_seq"))
+    # A part of a file is read by one task from its start, so running ids order the rows within it.
+    place = F.struct(F.col("_metadata.file_name").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+                     F.monotonically_increasing_id().alias("row"))
+    return raw.select(*cols, place.alias("capture_seq"))

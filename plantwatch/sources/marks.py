@@ -52,5 +52,16 @@ class Marks:
         """As :meth:`named`, for integer keys such as versions and batch ids."""
         return {int(k): v for k, v in self.named().items()}
 
-    def all(self) -> list[int]:
-        return sorted(self.locations())
+    def newest(self) -> tuple[int, str] | None:
+        """The highest of the keys 1, 2, 3, ... and its folder, if keys are marked in that order.
+
+        Only a few keys are looked up: doubling steps pass the highest one, halving steps return to it.
+        """
+        top, folder, step = 0, None, 1
+        while found := self.location(top + step):
+            top, folder, step = top + step, found, 2 * step
+        while step > 1:
+            step //= 2
+            if found := self.location(top + step):
+                top, folder = top + step, found
+        return (top, folder) if folder else None

@@ -19,19 +19,15 @@ class SnapshotTable:
         self.path = path.rstrip("/")
         self.marks = Marks(spark, f"{self.path}/commits")
 
-    def versions(self) -> list[int]:
-        """Committed versions, oldest first."""
-        return self.marks.all()
-
     def latest(self) -> DataFrame | None:
         """The current table, or None before the first commit."""
-        found = self.marks.locations()
-        return self.spark.read.parquet(found[max(found)]) if found else None
+        newest = self.marks.newest()
+        return self.spark.read.parquet(newest[1]) if newest else None
 
     def commit(self, df: DataFrame) -> DataFrame:
         """Write ``df`` as the next version and return it as read back."""
-        v = self.versions()
-        version = (v[-1] + 1) if v else 1
+        newest = self.marks.newest()
+        version = newest[0] + 1 if newest else 1
         target = fresh_folder(f"{self.path}/data", f"v={version:08d}-")
         df.write.mode("errorifexists").parquet(target)
         self.marks.add(version, target)

@@ -80,6 +80,16 @@ def test_capture_csv_keeps_text_as_written(spark):
     assert str(back.sent_time) == "2026-03-02 00:03:34.249885"
 
 
+def test_capture_of_several_files_keeps_its_order(spark):
+    # Made-up capture files: a short one first, which Spark would pack behind the long ones.
+    folder, sizes = tempfile.mkdtemp(prefix="captures-"), [3, 900, 40]
+    for i, size in enumerate(sizes):
+        with open(os.path.join(folder, f"part-{i}.csv"), "w") as fh:
+            fh.write("mqtt.topic,mqtt.msg\n" + "".join(f"t,{i}-{row}\n" for row in range(size)))
+    rows = read_capture_csv(spark, folder).orderBy("capture_seq").collect()
+    assert [r.mqtt_msg for r in rows] == [f"{i}-{row}" for i, size in enumerate(sizes) for row in range(size)]
+
+
 def test_capture_csv_without_columns_fails(spark):
     path = write_csv("a,b\n1,2\n")
     with pytest.raises(Exception):

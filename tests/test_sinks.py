@@ -1,10 +1,13 @@
 """Laws of the appending sinks: old rows kept, new ids above the old, nothing twice."""
 
+import tempfile
+
 from pyspark.sql import functions as F
 
 from plantwatch.operators import ingest as I
 from plantwatch.plans import detection, streams
 from plantwatch.sources import tables
+from plantwatch.sources.marks import Marks
 
 
 def test_readings_sink_laws(spark, sf0001):
@@ -31,3 +34,11 @@ def test_anomaly_log_sink_laws(spark, sf0001):
     assert expected.select(*cols).exceptAll(new.select(*cols)).count() == 0
     assert new.agg(F.min("id")).first()[0] > log.agg(F.max("id")).first()[0]
     assert new.filter(F.col("created_at").isNull()).count() == 0
+
+
+def test_newest_mark_is_found_after_every_commit(spark):
+    marks = Marks(spark, tempfile.mkdtemp(prefix="marks-"))
+    assert marks.newest() is None
+    for version in range(1, 10):
+        marks.add(version, f"folder-{version}")
+        assert marks.newest() == (version, f"folder-{version}")
