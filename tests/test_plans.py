@@ -32,6 +32,11 @@ def test_sketched_fit_scans_readings_once(spark, sf001):
     assert len(re.findall(r"^\(\d+\) Scan parquet", plan(fit), re.M)) == 1
 
 
+def test_exact_fit_is_stored_once_for_all_who_read_it(spark, sf0001):
+    fit = B.fit_bounds(tables.readings(spark, sf0001), "2026-03-15", exact=True)
+    assert "Scan parquet" not in plan(fit)
+
+
 def test_decoding_has_no_python_stage(spark, sf001):
     decoded = I.decode_records(I.distinct_records(tables.messages(spark, sf001)))
     text = plan(decoded)
