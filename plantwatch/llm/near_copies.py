@@ -4,13 +4,13 @@ Texts with equal shingle sets count as one from the start. Minimum hashes in ban
 similar, and compact sketches drop pairs that only share a passage. The clusters that remain are small or truly
 alike; within them a signature tree finds the links, each confirmed on the whole sets.
 
-A link can be missed in two ways. A pair may share no band, with a chance below 1 in 10 million right at a similarity
-of 75 %, and falling fast above it. Or every band that it shares may begin and end with sets unlike
-both, since only those two are compared with the others; that takes a long passage common to many unlike documents.
+A link can be missed only if a pair shares no band, with a chance below 1 in 10 million right at a similarity of 75 %,
+and falling fast above it.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -88,10 +88,34 @@ def run_hashes_of_rows(rows: np.ndarray) -> np.ndarray:
     return total
 
 
+def _ties(frame: pd.DataFrame) -> pd.DataFrame:
+    """Pairs ``a, b`` that connect all groups of sets with agreeing sketches, within each ``band`` and ``size_class``."""
+    links = []
+    for _, part in frame.groupby(["band", "size_class"], sort=False):
+        group = np.unique(part["component"], return_inverse=True)[1]
+        keys, asks = part["set_key"].to_numpy(), part["asks"].to_numpy()
+        sketches = np.frombuffer(b"".join(part["sketch"]), np.uint8).reshape(-1, BANDS * ROWS)
+        others = np.flatnonzero(~asks)
+        against = sketches[others]
+        for i in np.flatnonzero(asks).tolist():
+            near = others[np.count_nonzero(against == sketches[i], axis=1) >= AGREEING]
+            near = near[group[near] != group[i]]
+            found, first = np.unique(group[near], return_index=True)
+            if len(found):
+                links += [(keys[i], keys[j]) for j in near[first]]
+                group[np.isin(group, found)] = group[i]
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+
 def _candidates(sets: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` of set keys that tie every set to the first and last ones of its bands, if their sketches agree."""
+    """Pairs ``a, b`` of set keys that connect all sets which share a band and have agreeing sketches.
+
+    Every set is first compared with the smallest and the largest key of its bands, which connects most copies at little
+    cost. In bands that still hold several components, all sets outside the largest one are compared with all others.
+    """
     bands = sets.select("set_key", F.explode("bands").alias("band"))
-    ends = (bands.groupBy("band").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high")).filter("low != high"))
+    ends = (bands.groupBy("band").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high"), F.count("*").alias("n"))
+            .filter("low != high"))
     pairs = (bands.join(ends, "band").select("set_key", F.explode(F.array("low", "high")).alias("other"))
              .filter("set_key != other")
              .select(F.least("set_key", "other").alias("a"), F.greatest("set_key", "other").alias("b")).distinct())
@@ -102,7 +126,41 @@ def _candidates(sets: DataFrame) -> DataFrame:
         one, other = (np.frombuffer(b"".join(column), np.uint8).reshape(-1, BANDS * ROWS) for column in (left, right))
         return pd.Series((one == other).sum(1) >= AGREEING)
 
-    return pairs.join(side("a"), "a").join(side("b"), "b").filter(agree("a_sketch", "b_sketch")).select("a", "b")
+    close = pairs.join(side("a"), "a").join(side("b"), "b").filter(agree("a_sketch", "b_sketch")).select("a", "b")
+    connected = stored(components(close), "close-sets")
+
+    # Up to three sets have all met as ends.
+    inner = (bands.join(ends.filter("n > 3").select("band", "n"), "band")
+             .join(connected.withColumnRenamed("node", "set_key"), "set_key", "left")
+             .withColumn("component", F.coalesce("component", "set_key")))
+    largest = (inner.groupBy("band", "component").agg(F.count("*").alias("size"), F.first("n").alias("n"))
+               .groupBy("band").agg(F.max(F.struct("size", "component")).alias("most"), F.first("n").alias("n"))
+               .filter("n > most.size").select("band", F.col("most.component").alias("largest")))
+    # Similar sets differ by a quarter in size at most, so in large bands each size meets its own class and the next.
+    size_class = F.floor(F.log("n_shingles") / math.log(4 / 3)).cast("int")
+    open_sets = stored(
+        inner.join(largest, "band").join(sets.select("set_key", "n_shingles"), "set_key")
+        .withColumn("size_class", F.explode(F.when(F.col("n") > TILE, F.array(size_class, size_class + 1)).otherwise(F.array(F.lit(-1)))))
+        .select("band", "size_class", "set_key", "component", (F.col("component") != F.col("largest")).alias("outside")), "open-bands")
+    tiles = (open_sets.groupBy("band", "size_class").agg(F.count("*").alias("n"), F.count_if("outside").alias("n_outside"))
+             .filter("n_outside > 0 AND n > 1")
+             .select("band", "size_class", F.ceil(F.col("n_outside") / TILE).cast("int").alias("rows"),
+                     F.ceil(F.col("n") / TILE).cast("int").alias("columns")))
+    # Each tile of sets outside meets each tile of all sets in a task of its own; small bands share tasks.
+    every = lambda count: F.sequence(F.lit(0), F.col(count) - 1)
+    own = lambda count: F.pmod(F.xxhash64("set_key"), count).cast("int")
+    asking = F.when(F.col("outside"), F.transform(every("columns"), lambda k: F.struct(
+        own("rows").alias("row"), k.alias("column"), F.lit(True).alias("asks")))).otherwise(F.array())
+    asked = F.transform(every("rows"), lambda k: F.struct(k.alias("row"), own("columns").alias("column"), F.lit(False).alias("asks")))
+    n_buckets = max(1, open_sets.count() // TILE)
+    small = F.col("columns") == 1
+    met = (open_sets.join(tiles, ["band", "size_class"]).withColumn("place", F.explode(F.concat(asking, asked)))
+           .select("band", "size_class", "set_key", "component", "place.*",
+                   F.when(small, F.pmod(F.xxhash64("band"), F.lit(n_buckets))).otherwise(F.col("band")).alias("bucket"),
+                   F.when(small, -2).otherwise(F.col("size_class")).alias("part"))
+           .join(sets.select("set_key", "sketch"), "set_key"))
+    ties = met.groupBy("bucket", "part", "row", "column").applyInPandas(_ties, "a long, b long")
+    return connected.filter("node != component").select(F.col("node").alias("a"), F.col("component").alias("b")).union(ties)
 
 
 def near_copy_groups(docs: DataFrame, n: int = 5, part: int = 75, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -117,7 +175,8 @@ def near_copy_groups(docs: DataFrame, n: int = 5, part: int = 75, id_column: str
     sketched = stored(_sketches(texts, n), "shingle-sketches")
     # One row per distinct set, with the document that stands for it.
     sets = stored(sketched.filter("set_key IS NOT NULL").groupBy("set_key").agg(
-        F.min(F.struct("id", "text_key")).alias("doc"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")),
+        F.min(F.struct("id", "text_key")).alias("doc"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"),
+        F.first("sketch").alias("sketch")),
         "distinct-sets")
     clusters = stored(components(_candidates(sets)), "clusters")
     tiles = clusters.groupBy("component").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
