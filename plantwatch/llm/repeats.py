@@ -5,7 +5,8 @@ windows have the same representative, wherever they stand, so it decides where t
 windows with one representative form a stretch, about one for every 85 bytes. Stretches whose representative
 is unique are settled at once, and so are stretches found twice as a whole. What is left are
 the ends of repeated passages: their distinct texts are joined in buckets, and each bucket's enhanced suffix
-array gives the maximal repeats with all their places.
+array gives the maximal repeats with all their places. A passage inside very many texts has more ends than a bucket
+holds; their windows are counted one by one instead, each wherever its own hash leads.
 """
 
 from __future__ import annotations
@@ -100,7 +101,35 @@ def repeated_spans(docs: DataFrame, least: int = 200, text_column: str = "text")
              .select("text_key", F.encode("text", "UTF-8").alias("bytes"), F.explode("wanted").alias("part"))
              .select("text_key", "part.*", F.expr("substring(bytes, part.start + 1, part.stop - part.start)").alias("bytes")))
     parts = stored(parts, "contested-stretches")
-    size = parts.agg(F.sum(F.length("bytes"))).first()[0] or 0
+    sizes = parts.groupBy("seed").agg(F.sum(F.length("bytes")).alias("size"))
+    crowded = stored(sizes.filter(F.col("size") > BUCKET_BYTES).select("seed"), "crowded-seeds")
+    few = parts.join(crowded, "seed", "left_anti")
+    size = few.agg(F.sum(F.length("bytes"))).first()[0] or 0
+
+    def windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 3, 1 << 18):
+            texts = batch.column(3).to_pylist()
+            lengths = np.array([len(text) for text in texts])
+            counts = lengths - least + 1
+            row = np.repeat(np.arange(len(texts)), counts)
+            inside = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+            at = (np.cumsum(lengths) - lengths)[row] + inside
+            hashes = Substrings(np.frombuffer(b"".join(texts), np.uint8)).hashes(at, at + least)
+            start = batch.column(1).to_numpy()[row]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(batch.column(0).to_numpy()[row]), pa.array(start), pa.array((start + inside).astype(np.int32)),
+                 batch.column(2).take(pa.array(row)), pa.array(hashes.view(np.int64))],
+                names=["text_key", "stretch", "at", "single", "hash"])
+
+    @F.pandas_udf("array<struct<start:int,stop:int>>")
+    def joined(places: pd.Series) -> pd.Series:
+        return places.map(lambda found: [{"start": start, "stop": stop} for start, stop in merge((at, at + least) for at in found)])
+
+    counted = stored(parts.join(crowded, "seed").select("text_key", "start", "single", "bytes").mapInArrow(
+        windows, "text_key long, stretch int, at int, single boolean, hash long"), "windows")
+    again = counted.groupBy("hash").agg(F.count("*").alias("n")).filter("n > 1").select("hash")
+    inner = (counted.filter("single").join(again, "hash").groupBy("text_key", "stretch").agg(F.collect_list("at").alias("places"))
+             .select("text_key", F.inline(joined("places"))))
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
         lengths = frame["bytes"].str.len().to_numpy()
@@ -118,8 +147,8 @@ def repeated_spans(docs: DataFrame, least: int = 200, text_column: str = "text")
         return spans[frame["single"].to_numpy()[row]].astype({"start": "int32", "stop": "int32"})
 
     bucket = F.pmod("seed", F.lit(max(1, size // BUCKET_BYTES))).alias("bucket")
-    ends = parts.groupBy(bucket).applyInPandas(compare, "text_key long, start int, stop int")
-    return twice.union(ends).groupBy("text_key").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+    ends = few.groupBy(bucket).applyInPandas(compare, "text_key long, start int, stop int")
+    return twice.union(ends).union(inner).groupBy("text_key").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
 
 
 def merge(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
