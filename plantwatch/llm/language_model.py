@@ -5,8 +5,9 @@ probability comes from the longest known context. If that context never saw the
 a shorter one, where the bytes already ruled out are excluded. All probabilities are worked out once, after the counts
 are summed over the corpus, so a text is scored by looking up each of its bytes.
 
-The tree has every context of up to two bytes and the most frequent ones of three and of five bytes, so what
-is sent to the workers has a fixed bound: 2 ** 16 contexts of each length.
+Workers get every context of up to two bytes and the most frequent ones of three and of five bytes, which has a
+fixed bound: 2 ** 16 contexts of each length. The counts of all others stay distributed. Bytes behind them are
+gathered, worked out once for each different context and byte, and joined back.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, functions as F
@@ -22,7 +24,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from plantwatch.llm.batches import slices, stored, text_or_empty
 from plantwatch.llm.hashing import word_hashes
 
-#: Bytes of the longer contexts, and how many of each length are kept.
+#: Bytes of the longer contexts, and how many of each length are sent to all workers.
 LONGER, CONTEXTS = (3, 5), 1 << 16
 DEPTH = LONGER[-1]
 #: Words whose counts are sent to all workers.
@@ -107,6 +109,17 @@ class Level:
         row = np.minimum(np.searchsorted(self.contexts, own), len(self.contexts) - 1)
         return row, self.contexts[row] == own
 
+    def score(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The log10 probability of each text and its end without its open bytes, their keys, and their number in each text.
+
+        Open bytes stand behind contexts that are not here.
+        """
+        before, byte, starts = contexts(texts)
+        row, held = self.find(before)
+        values = np.where(held, self.rows[row, byte], 0).astype(np.float64)
+        keys = (before[~held] << np.uint64(8)) | byte[~held]
+        return np.add.reduceat(values, starts), keys.view(np.int64), np.add.reduceat((~held).astype(np.int64), starts)
+
 
 @dataclass
 class Model:
@@ -117,21 +130,32 @@ class Model:
     levels: list[Level]
 
     def distributions(self, before: np.ndarray) -> np.ndarray:
-        """Log10 probabilities of all bytes behind each context."""
+        """Log10 probabilities of all bytes behind each context, by the levels here."""
         rows = self.rows[self.pairs[(before & np.uint64(0xFFFF)).astype(np.int64)]]
         for level in self.levels:
             row, known = level.find(before)
             rows[known] = level.rows[row[known]]
         return rows
 
-    def score(self, texts: list[bytes]) -> np.ndarray:
-        """The log10 probability of each text and its end."""
-        before, byte, starts = contexts(texts)
-        values = self.rows[self.pairs[(before & np.uint64(0xFFFF)).astype(np.int64)], byte]
-        for level in self.levels:
-            row, known = level.find(before)
-            values = np.where(known, level.rows[row, byte], values)
-        return np.add.reduceat(values.astype(np.float64), starts)
+    def work_out(self, keys: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """The log10 probability of each key (ascending) from the counts ``n`` of all keys that share its last three bytes of context.
+
+        Counts behind contexts that are here may be left out.
+        """
+        context, byte = keys >> 8, keys & 0xFF
+        short, of = np.unique(context & 0xFFFFFF, return_inverse=True)
+        shorter = 10.0 ** self.distributions(short.astype(np.uint64)).astype(np.float64)
+        fresh = ~self.levels[0].find(short.astype(np.uint64))[1] if self.levels else np.ones(len(short), bool)
+        counts = np.bincount(of * 256 + byte, n, len(short) * 256).reshape(-1, 256)
+        shorter[fresh] = blend(counts[fresh], shorter[fresh])
+        seen, first, row = np.unique(context, return_index=True, return_inverse=True)
+        values = np.empty(len(keys))
+        for start in range(0, len(seen), 4096):
+            stop = min(start + 4096, len(seen))
+            part = slice(*np.searchsorted(row, [start, stop]))
+            counts = np.bincount((row[part] - start) * 256 + byte[part], n[part], (stop - start) * 256).reshape(-1, 256)
+            values[part] = _logs(blend(counts, shorter[of[first[start:stop]]]))[row[part] - start, byte[part]]
+        return values
 
 
 def _bounded(counts: DataFrame, most: int) -> DataFrame:
@@ -165,6 +189,9 @@ def _fit(grams: DataFrame) -> Model:
         frequent = _bounded(own.groupBy("context").agg(F.sum("n").alias("n")), CONTEXTS).select("context")
         found = own.join(frequent, "context").select("key", "n").toArrow().sort_by("key")
         keys, n = found["key"].to_numpy(), found["n"].to_numpy()
+        if model.levels:  # a context needs its shorter one
+            based = model.levels[-1].find((keys >> 8).astype(np.uint64))[1]
+            keys, n = keys[based], n[based]
         seen, row = np.unique(keys >> 8, return_inverse=True)
         if not len(seen):
             break
@@ -214,7 +241,12 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
     learned = texts.filter("training")
     counts = stored(learned.select("text").mapInArrow(count, "is_word boolean, key long, n long")
                     .groupBy("is_word", "key").agg(F.sum("n").alias("n")), "language-counts")
-    model = spark.sparkContext.broadcast(_fit(counts.filter("NOT is_word").select("key", "n")))
+    model = _fit(counts.filter("NOT is_word").select("key", "n"))
+    # Without long contexts there is one that matches nothing.
+    longest = model.levels[1] if len(model.levels) > 1 else Level(DEPTH, np.array([2 ** 64 - 1], np.uint64), np.zeros((1, 256), np.float32))
+    # Each step gets only the part that it reads.
+    held, long_part = (spark.sparkContext.broadcast(part) for part in (longest.contexts.view(np.int64), longest))
+    short_part = spark.sparkContext.broadcast(Model(model.pairs, model.rows, model.levels[:1]))
     words = counts.filter("is_word").select("key", "n")
     distinct, n_words = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     n_ends = learned.count()
@@ -234,20 +266,40 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
             found = keys[at] == hashes if len(keys) else np.zeros(len(hashes), bool)
             logs = np.bincount(doc[found], np.log10(seen[at[found]] + 1.0), len(sizes)) + np.log10(n_ends + 1.0)
             rare = np.r_[0, np.cumsum(np.bincount(doc[~found], minlength=len(sizes)))].astype(np.int32)
+            scores, keys_open, n_open = long_part.value.score(lowered)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.arange(row, row + len(sizes))), batch.column(0), batch.column(1), pa.array(sizes + 1),
                  pa.array(np.bincount(doc[found], minlength=len(sizes)) + (n_ends > 0)), pa.array(logs),
-                 pa.array(model.value.score(lowered)), pa.ListArray.from_arrays(pa.array(rare), pa.array(hashes[~found]))],
-                names=["row", "id", "training", "n_tokens", "n_common", "logs", "score", "rare"])
+                 pa.array(scores), pa.ListArray.from_arrays(pa.array(rare), pa.array(hashes[~found])),
+                 pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(n_open)].astype(np.int32)), pa.array(keys_open))],
+                names=["row", "id", "training", "n_tokens", "n_common", "logs", "score", "rare", "open"])
             row += len(sizes)
 
     scored = stored(texts.mapInArrow(score, "row long, id long, training boolean, n_tokens long, n_common long, "
-                                            "logs double, score double, rare array<long>"), "language-scores")
+                                            "logs double, score double, rare array<long>, open array<long>"), "language-scores")
+
+    def not_held(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(~np.isin(batch.column(0).to_numpy() >> 8, held.value)))
+
+    def work_out(frame: pd.DataFrame) -> pd.DataFrame:
+        frame = frame.sort_values("key")
+        values = short_part.value.work_out(frame["key"].to_numpy(), frame["n"].to_numpy())
+        return pd.DataFrame({"key": frame["key"], "value": values})[frame["n_open"].to_numpy() > 0]
+
+    # Each different open byte is worked out once, beside all counts that share its last three bytes of context.
+    wanted = scored.select("row", F.explode("open").alias("key")).groupBy("row", "key").agg(F.count("*").alias("times"))
+    counted = counts.filter("NOT is_word").select("key", "n").mapInArrow(not_held, "key long, n long")
+    both = stored(counted.withColumn("n_open", F.lit(0)).union(wanted.select("key", F.lit(0), F.lit(1)))
+                  .groupBy("key").agg(F.sum("n").alias("n"), F.max("n_open").alias("n_open")), "open-bytes")
+    bucket = F.pmod(F.xxhash64(F.col("key").bitwiseAND(0xFFFFFFFF - 0xFF)), F.lit(max(1, both.count() // 20_000)))
+    values = stored(both.groupBy(bucket.alias("bucket")).applyInPandas(work_out, "key long, value double"), "open-values")
+    opened = wanted.join(values, "key").groupBy("row").agg(F.sum(F.col("times") * F.col("value")).alias("open_score"))
     # Counts of rare words stay distributed and come by a join.
     rare = (scored.select("row", F.explode("rare").alias("key")).join(words, "key").groupBy("row")
             .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_logs")))
-    return scored.join(rare, "row", "left").select(
+    return scored.join(rare, "row", "left").join(opened, "row", "left").select(
         "id", "training", "n_tokens", (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("logs") + F.coalesce("rare_logs", F.lit(0.0)) - F.col("n_tokens") * F.log10(F.lit(float(total + kinds + 1)))).alias("base_score"),
-        "score")
+        (F.col("score") + F.coalesce("open_score", F.lit(0.0))).alias("score"))
