@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from plantwatch.llm import (language_model, near_copies, packing, pieces, quality, repeats, secret_scan, sentences,
-                             token_files, top_vectors)
-from plantwatch.llm.batches import documents
+                             token_files, top_vectors, toxicity)
+from plantwatch.llm.batches import documents, stored
 from plantwatch.llm.tokens import read_vocabulary
 from plantwatch.session import work_path
 
@@ -104,3 +104,12 @@ def language_scores(spark: SparkSession, root: str) -> DataFrame:
     scored = language_model.score_texts(documents(spark, root), part != 2)
     return scored.select(F.col("id").alias("doc_id"), (~F.col("training")).alias("held_out"), "n_tokens", "n_known",
                          "train_tokens", "base_score", "score")
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How toxic every document is, learned from the labels of four fifths of the corpus."""
+    docs, labels = documents(spark, root), spark.read.parquet(f"{root.rstrip('/')}/labels.parquet")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 0
+    lexicon = toxicity.learn(stored(toxicity.labelled_sample(docs, labels, ~held_out), "labelled-texts"))
+    scored = toxicity.score(docs, lexicon).withColumnRenamed("id", "doc_id")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

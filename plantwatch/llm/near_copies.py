@@ -167,7 +167,7 @@ def near_copy_groups(docs: DataFrame, n: int = 5, part: int = 75, id_column: str
     """``id, n_shingles, component``: for each row its group of documents connected by links.
 
     Two documents are linked if their sets of ``n``-word shingles have ``part`` % of their union in common; letters
-    A to Z count as lower case. ``component`` is the smallest id of the group. A text with fewer than ``n`` words has
+    A to Z count as lower case. ``component`` is the smallest id of the group; rows without an id get it too. A text with fewer than ``n`` words has
     one shingle. A text that is null or has no words has none and is linked with nothing. Repeated rows fall in one group.
     """
     text = text_or_empty(text_column)
@@ -175,7 +175,7 @@ def near_copy_groups(docs: DataFrame, n: int = 5, part: int = 75, id_column: str
     sketched = stored(_sketches(texts, n), "shingle-sketches")
     # One row per distinct set, with the document that stands for it.
     sets = stored(sketched.filter("set_key IS NOT NULL").groupBy("set_key").agg(
-        F.min(F.struct("id", "text_key")).alias("doc"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"),
+        F.min(F.struct("id", "text_key")).alias("doc"), F.min("id").alias("lowest"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"),
         F.first("sketch").alias("sketch")),
         "distinct-sets")
     clusters = stored(components(_candidates(sets)), "clusters")
@@ -207,9 +207,9 @@ def near_copy_groups(docs: DataFrame, n: int = 5, part: int = 75, id_column: str
 
     key = [F.when(F.col("tiles") == 1, 1).otherwise(2).alias("kind"), "bucket", "one", "two"]
     links = stored(dealt.groupBy(*key).applyInPandas(link, "a long, b long"), "near-copy-links")
-    grouped = sets.select("set_key", "doc.id").join(components(links).withColumnRenamed("node", "set_key"), "set_key", "left")
+    grouped = sets.select("set_key", "lowest").join(components(links).withColumnRenamed("node", "set_key"), "set_key", "left")
     grouped = grouped.withColumn("component", F.coalesce("component", "set_key"))
-    lowest = grouped.groupBy("component").agg(F.min("id").alias("lowest"))
+    lowest = grouped.groupBy("component").agg(F.min("lowest").alias("lowest"))
     return (sketched.select("id", "n_shingles", "set_key")
-            .join(grouped.join(lowest, "component").select("set_key", "lowest"), "set_key", "left")
+            .join(grouped.select("set_key", "component").join(lowest, "component").select("set_key", "lowest"), "set_key", "left")
             .select("id", "n_shingles", F.coalesce("lowest", "id").alias("component")))

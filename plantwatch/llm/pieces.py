@@ -45,7 +45,9 @@ class MarkedWords(dict):
                           and not any(re.search("[^▁]▁", p.piece) for p in spec.pieces))
 
     def __missing__(self, word: str) -> bytes:
-        packed = array("I", self.processor.encode(word[1:])).tobytes()  # the library puts the first marker itself
+        # The library puts the first marker itself, but none before an empty text.
+        ids = self.processor.encode(word[1:]) if len(word) > 1 else [self.processor.piece_to_id("▁")]
+        packed = array("I", ids).tobytes()
         if len(word) <= REMEMBERED_CHARS:
             self[word] = packed
         return packed

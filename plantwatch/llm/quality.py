@@ -144,8 +144,10 @@ def keep_good(docs: DataFrame, least: float = 0.5, text_column: str = "text") ->
     All columns stay as they are, whatever their names; equal texts are kept or dropped together. An
     empty or null text is dropped.
     """
+    text = docs.select(F.col(f"`{text_column}`").alias("text"))
+    fitted = fit_rules(stored(with_signals(text).select(*SIGNALS), "quality-signals"))
     row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
-    # Stored, because a filter on the signals would otherwise be pushed below their steps and repeat them all.
-    rated = stored(with_signals(docs.select(row, F.col(f"`{text_column}`").alias("text"))).drop("text"), "rated-documents")
-    kept = ~hard_failure() & (quality(fit_rules(rated)) >= least)
-    return rated.filter(kept).select("row.*")
+    kept = ~hard_failure() & (quality(fitted) >= least)
+    rated = with_signals(docs.select(row, F.col(f"`{text_column}`").alias("text"))).select("row", kept.alias("kept"))
+    # Exploding keeps the filter from being pushed below the steps of the signals, which would repeat them all.
+    return rated.select(F.explode(F.when(F.col("kept"), F.array("row"))).alias("row")).select("row.*")

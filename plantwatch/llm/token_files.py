@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from plantwatch.llm import elias_fano
-from plantwatch.llm.batches import slices, text_or_empty
+from plantwatch.llm.batches import slices, stored, text_or_empty
 from plantwatch.llm.tokens import encoder
 
 _HEAD = struct.Struct("<8sIIqqqqI")
@@ -37,7 +37,10 @@ def to_file(docs: list[int | None], packed: list[bytes], task: int, number: int,
     ends = np.cumsum([0, *(len(x) // 4 for x in packed)])
     known = [x for x in docs if x is not None]
     lowest = known[0] if known else 0
-    ids = np.frombuffer(b"".join(packed), "<u4").astype(f"<u{id_bytes}")
+    ids = np.frombuffer(b"".join(packed), "<u4")
+    if len(ids) and ids.max() >= 256 ** id_bytes:
+        raise ValueError(f"token id {ids.max()} does not fit {id_bytes} bytes")
+    ids = ids.astype(f"<u{id_bytes}")
     return b"".join([
         _HEAD.pack(MAGIC, task, number, len(docs), len(docs) - len(known), lowest, int(ends[-1]), id_bytes),
         elias_fano.encode(np.array([x - lowest for x in known], np.uint64)), elias_fano.encode(ends), ids.tobytes()])
@@ -95,17 +98,19 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int =
      .write.option("maxRecordsPerFile", 1).text(path))
 
 
+def _sizes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The number of ids of each file, from its first bytes."""
+    for batch in batches:
+        for head in batch.column(0):
+            _, task, number, _, _, _, n_ids, _ = _HEAD.unpack(head.as_py())
+            yield pa.RecordBatch.from_pylist([{"task": task, "number": number, "n_ids": n_ids}])
+
+
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Every document of the files below ``path``: ``id, start, n_tokens, ids``.
 
     ``start`` counts the ids of all documents before it; ``ids`` holds 32-bit little-endian integers.
     """
-    def heads(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for content in batch.column(0):
-                file = TokenFile(content.as_py())
-                yield pa.RecordBatch.from_pylist([{"task": file.task, "number": file.number, "n_ids": file.n_ids}])
-
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch.column(0):
@@ -120,8 +125,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("content")
     earlier = Window.orderBy("task", "number").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (files.mapInArrow(heads, "task long, number long, n_ids long")  # a row per file
-               .select("task", "number", F.coalesce(F.sum("n_ids").over(earlier), F.lit(0)).alias("before")))
+    counts = files.select(F.substring("content", 1, _HEAD.size)).mapInArrow(_sizes, "task long, number long, n_ids long")
+    # A row per file. Stored, so that Spark knows how small it is and leaves the ids where they are.
+    offsets = stored(counts.select("task", "number", F.coalesce(F.sum("n_ids").over(earlier), F.lit(0)).alias("before")), "file-offsets")
     return (files.mapInArrow(read, "task long, number long, id long, start long, n_tokens long, ids binary")
             .join(offsets, ["task", "number"])
             .select("id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids"))

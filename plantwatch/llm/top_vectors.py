@@ -12,24 +12,22 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from plantwatch.llm.batches import stored
+from plantwatch.llm.scores import LARGEST, inner_products, whole_components
+
 #: Histogram bins of a round; vectors and queries that meet in one task at a time.
 BINS, VECTOR_BLOCK, QUERY_BLOCK = 4096, 4096, 1024
 
 
 def _inner(queries: pd.DataFrame, vectors: pd.DataFrame) -> np.ndarray:
-    """Integer scores of all pairs; floating point is used only where it is exact."""
-    left, right = (np.stack(frame["whole"].to_numpy()).astype(np.int64) for frame in (queries, vectors))
-    if float(np.abs(left).max()) * float(np.abs(right).max()) * left.shape[1] < 2 ** 53:
-        return (left.astype(float) @ right.T.astype(float)).astype(np.int64)
-    return left @ right.T
+    """Integer scores of all pairs."""
+    return inner_products(*(np.stack(frame["whole"].to_numpy()).astype(np.int64) for frame in (queries, vectors)))
 
 
 def _usable(vectors: DataFrame, scale: int, id_column: str, vector_column: str) -> DataFrame:
-    """``id, whole``: components as scaled, floored integers, for vectors that are complete and finite."""
-    vector = F.col(vector_column).cast("array<double>")
-    finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return (vectors.filter(F.col(id_column).isNotNull() & vector.isNotNull() & (F.size(vector) > 0) & finite)
-            .select(F.col(id_column).cast("long").alias("id"), F.transform(vector, lambda x: F.floor(x * scale)).alias("whole")))
+    """``id, whole``: components as scaled, floored integers, one row per id, for vectors that are complete and finite."""
+    return (vectors.select(F.col(id_column).cast("long").alias("id"), whole_components(F.col(vector_column), scale).alias("whole"))
+            .filter("id is not null and whole is not null").groupBy("id").agg(F.min("whole").alias("whole")))
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256,
@@ -37,12 +35,12 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256,
     """``query_id, rank, vec_id, score``: the ``k`` best other vectors of each query.
 
     ``is_query`` is a condition on the column ``id``. A score is the inner product of the components after
-    scaling and rounding down, exact while it fits 64 bits. Vectors that are null or empty or hold a null or
+    scaling and rounding down, cut off at 2 ** 62. Vectors that are null or empty or hold a null or
     non-finite component take no part, nor do rows without an id, and only vectors of one length
-    are compared. A query with fewer than ``k`` others gets all of them; rows that share
-    its id are not others.
+    are compared. A query with fewer than ``k`` others gets all of them. Of rows that share an id, the one with the
+    smallest vector counts.
     """
-    rows = _usable(vectors, scale, id_column, vector_column).withColumn("size", F.size("whole"))
+    rows = stored(_usable(vectors, scale, id_column, vector_column).withColumn("size", F.size("whole")), "vectors")
     n, n_queries, largest, size = rows.agg(
         F.count("*"), F.count_if(is_query), F.max(F.array_max(F.transform("whole", F.abs))), F.max("size")).first()
     vector_blocks, query_blocks = max(1, round(n / VECTOR_BLOCK)), max(1, -(-n_queries // QUERY_BLOCK))
@@ -74,8 +72,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256,
         return count
 
     above = Window.partitionBy("id").orderBy(F.desc("bin"))
-    reach = int(largest or 0) ** 2 * int(size or 0) + 1
-    width = 2 * reach
+    reach = min(int(largest or 0) ** 2 * int(size or 0) + 1, LARGEST)
+    width = 2 * reach + 1
     state = queries.select("*", F.lit(-reach).cast("long").alias("low"))
     while width > 1:
         width = -(-width // BINS)
