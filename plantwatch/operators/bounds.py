@@ -28,6 +28,7 @@ from plantwatch.schemas import BOUNDS_COLUMNS, METHODS
 # Tail probabilities of the quantile method, and the quartiles of the IQR method.
 TAIL_LOW, TAIL_HIGH = Decimal("0.001"), Decimal("0.999")
 Q1, Q3 = Decimal("0.25"), Decimal("0.75")
+FIT_PROBS = [TAIL_LOW, TAIL_HIGH, Q1, Q3]
 IQR_K = 10.0
 DEFAULT_ACCURACY = 100_000
 MEASURES = ("temperature", "humidity")
@@ -118,13 +119,35 @@ def fit_bounds(readings: DataFrame, now, exact: bool = True, k: float = IQR_K,
                group: Sequence[str] = (KEY,)) -> DataFrame:
     """Both methods from one quantile pass: two rows per machine (or group)."""
     group = list(group)
-    q = measure_quantiles(readings, [TAIL_LOW, TAIL_HIGH, Q1, Q3], exact, accuracy, group)
+    q = measure_quantiles(readings, FIT_PROBS, exact, accuracy, group)
+    return bounds_of_quantiles(q, group, k).withColumn("updated_at", ntz(now))
+
+
+def bounds_of_quantiles(q: DataFrame, group: Sequence[str], k: float = IQR_K) -> DataFrame:
+    """Both methods' bounds from ``<measure>_q<i>``, the quantiles at :data:`FIT_PROBS`: two rows per group."""
     t = [F.col(f"temperature_q{i}") for i in range(4)]
     h = [F.col(f"humidity_q{i}") for i in range(4)]
     rows = F.array(_bounds_row("quantile", t[0], t[1], h[0], h[1]),
                    _bounds_row("iqr", *_iqr_fence(t[2], t[3], k), *_iqr_fence(h[2], h[3], k)))
-    return (q.select(*group, F.inline(rows))
-            .select(*group, "method", *BOUNDS_COLUMNS, ntz(now).alias("updated_at")))
+    return q.select(*group, F.inline(rows)).select(*group, "method", *BOUNDS_COLUMNS)
+
+
+#: Widths to choose from: interquartile ranges on each side, or the share cut off at each end.
+SETTINGS = [*(("iqr", k) for k in (1.5, 3.0, 5.0, 10.0)), *(("quantile", Decimal(p)) for p in ("0.001", "0.005", "0.01", "0.05"))]
+
+
+def bounds_of_settings(readings: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Per group, ``temperature`` and ``humidity``: arrays of ``lo`` and ``hi`` for each of :data:`SETTINGS`, from one fit."""
+    tails = [p for method, p in SETTINGS if method == "quantile"]
+    probs = [Q1, Q3, *tails, *(1 - p for p in tails)]
+    q = measure_quantiles(readings, probs, True, group=group)
+
+    def ends(measure: str, method: str, setting) -> tuple:
+        at = lambda p: F.col(f"{measure}_q{probs.index(p)}")
+        return _iqr_fence(at(Q1), at(Q3), setting) if method == "iqr" else (at(setting), at(1 - setting))
+
+    return q.select(*group, *[F.array(*[F.struct(lo.alias("lo"), hi.alias("hi")) for lo, hi in (ends(m, *s) for s in SETTINGS)]).alias(m)
+                              for m in MEASURES])
 
 
 def known_methods(ranges: DataFrame, methods: Sequence[str] = METHODS) -> DataFrame:

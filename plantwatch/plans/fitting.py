@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from plantwatch.operators import bounds as B
+from plantwatch.operators.sliding import sliding_quantiles
 from plantwatch.schemas import BOUNDS_COLUMNS
 from plantwatch.session import work_path
 from plantwatch.sources import tables
 from plantwatch.sources.snapshots import SnapshotTable
-from plantwatch.functions.times import as_datetime, epoch_micros, ntz
+from plantwatch.functions.times import as_datetime, ntz
 
 FIT_TIME = "2026-03-16 00:00:00"
 AS_OF = "2026-03-15 00:00:00"
@@ -128,24 +129,23 @@ def bounds_refresh_exact(spark: SparkSession, root: str, as_of=AS_OF, ranges_pat
 
 
 def bounds_refresh_replay(spark: SparkSession, root: str, first_run="2026-03-14 00:00:00",
-                          runs: int = 13, every_seconds: float = 300.0,
+                          runs: int = 13, every_seconds: int = 300,
                           ranges_path: str | None = None) -> DataFrame:
     """Replay the five-minute refresh schedule, each run on the previous table.
 
     Each run fits exactly over [as_of - 1 day, as_of). The fits do not
-    depend on each other, so all runs are fitted in one pass: every reading
-    is keyed by the runs whose window holds it and the fit groups by
-    (machine, run). The upserts then apply in run order, each on the table
+    depend on each other, so all runs are fitted in one pass over counts that
+    their windows share. The upserts then apply in run order, each on the table
     the previous run committed. Output: one row per run and fitted key with
     the ids after that run.
     """
     ranges = SnapshotTable(spark, ranges_path or work_path(spark, "ranges"))
     start = as_datetime(first_run)
     as_ofs = [start + timedelta(seconds=every_seconds * i) for i in range(runs)]
-    fits = _all_run_fits(spark, root, as_ofs, every_seconds).checkpoint()
+    fits = _scheduled_fits(spark, root, start, runs, every_seconds).checkpoint()
     outputs = []
     for i, as_of in enumerate(as_ofs):
-        fit = fits.filter(F.col("_run") == i).drop("_run")
+        fit = fits.filter(F.col("run") == i).drop("run").withColumn("updated_at", ntz(as_of))
         current = ranges.latest() or tables.bounds(spark, root)
         table = ranges.commit(B.upsert_bounds(current, fit)).select(*RANGES_COLUMNS)
         outputs.append(table.join(fit.select("machine_id", "method"), ["machine_id", "method"], "left_semi")
@@ -157,21 +157,24 @@ def bounds_refresh_replay(spark: SparkSession, root: str, first_run="2026-03-14
     return out
 
 
-def _all_run_fits(spark: SparkSession, root: str, as_ofs: list, every_seconds: float) -> DataFrame:
-    """Exact fits of every run's trailing day, keyed by run index ``_run``."""
-    first, last = as_ofs[0], as_ofs[-1]
-    readings = tables.readings(spark, root).filter(
-        (F.col("sent_time") >= ntz(first - timedelta(days=1))) & (F.col("sent_time") < ntz(last)))
-    step_us = int(every_seconds * 1_000_000)
-    since_first = epoch_micros(F.col("sent_time")) - F.lit(int((first - datetime(1970, 1, 1)).total_seconds() * 1_000_000))
-    day_us = 86_400_000_000
-    # Run i holds t when as_of_i - 1 day <= t < as_of_i, i.e. for
-    # floor(d / step) + 1 <= i <= floor((d + day) / step), d = t - first run.
-    lowest = F.greatest(F.lit(0), F.floor(since_first / step_us).cast("int") + 1)
-    highest = F.least(F.lit(len(as_ofs) - 1), F.floor((since_first + day_us) / step_us).cast("int"))
-    keyed = (readings.withColumn("_lo", lowest).withColumn("_hi", highest)
-             .filter(F.col("_lo") <= F.col("_hi"))
-             .withColumn("_run", F.explode(F.sequence(F.col("_lo"), F.col("_hi"))))
-             .drop("_lo", "_hi"))
-    return B.fit_bounds(keyed, first, exact=True, group=["machine_id", "_run"]).withColumn(
-        "updated_at", F.element_at(F.array(*[ntz(a) for a in as_ofs]), F.col("_run") + 1))
+def _scheduled_fits(spark: SparkSession, root: str, first_run, runs: int, every_seconds: int) -> DataFrame:
+    """Both methods' exact bounds of every run's trailing day, by ``machine_id``, ``run`` and ``method``."""
+    quantiles = sliding_quantiles(tables.readings(spark, root), B.MEASURES, B.FIT_PROBS, first_run, runs, every_seconds)
+    return B.bounds_of_quantiles(quantiles, ["machine_id", "run"])
+
+
+def bounds_drift(spark: SparkSession, root: str, first_run="2026-03-03 00:00:00", last_run="2026-03-16 00:00:00",
+                 every_seconds: int = 300) -> DataFrame:
+    """How far each scheduled refit moves each machine's bounds from its fit before, to spot unstable fits.
+
+    Every run fits the day before it. A machine that was silent for some runs is compared with its last fit.
+    """
+    first = as_datetime(first_run)
+    runs = int((as_datetime(last_run) - first).total_seconds()) // every_seconds + 1
+    fits = _scheduled_fits(spark, root, first, runs, every_seconds)
+    before = Window.partitionBy("machine_id", "method").orderBy("run")  # a row per run, however many readings there are
+    at = lambda run: F.timestamp_add("SECOND", run * every_seconds, ntz(first))
+    shifts = {"min_temp": "min_temp_shift", "max_temp": "max_temp_shift", "min_humidity": "min_humidity_shift",
+              "max_humidity": "max_humidity_shift"}
+    return fits.select(at(F.col("run")).alias("as_of"), "machine_id", "method", at(F.lag("run").over(before)).alias("previous_as_of"),
+                       *[(F.col(c) - F.lag(c).over(before)).alias(name) for c, name in shifts.items()])

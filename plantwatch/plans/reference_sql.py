@@ -562,3 +562,96 @@ g AS (SELECT a.id AS alert, count(r.id) AS suppressed, max(r.sent_time) AS last_
 SELECT a.id AS log_id, a.machine_id, a.method, a.sent_time, g.suppressed, g.last_suppressed
 FROM a JOIN g ON g.alert = a.id
 """
+
+BOUNDS_DRIFT_SQL = f"""
+WITH runs AS (SELECT CAST(unnest(generate_series(TIMESTAMP '2026-03-03 00:00:00', TIMESTAMP '2026-03-16 00:00:00', INTERVAL 5 MINUTE))
+                          AS TIMESTAMP) AS as_of),
+f AS ({_exact_fit("SELECT s.*, as_of FROM sensor_data s JOIN runs ON sent_time >= as_of - INTERVAL 1 DAY AND sent_time < as_of",
+                  "2026-03-16 00:00:00", group="machine_id, as_of")})
+SELECT as_of, machine_id, method, lag(as_of) OVER w AS previous_as_of, min_temp - lag(min_temp) OVER w AS min_temp_shift,
+       max_temp - lag(max_temp) OVER w AS max_temp_shift, min_humidity - lag(min_humidity) OVER w AS min_humidity_shift,
+       max_humidity - lag(max_humidity) OVER w AS max_humidity_shift
+FROM f WINDOW w AS (PARTITION BY machine_id, method ORDER BY as_of)
+"""
+
+CONSUMER_TIME_LAG_SQL = """
+WITH s AS (SELECT *, coalesce(labels['instance'], '') AS instance, coalesce(labels['topic'], '') AS topic,
+                  coalesce(labels['partition'], '') AS partition, coalesce(labels['consumergroup'], '') AS consumergroup
+           FROM metric_samples WHERE NOT isnan(value)),
+h AS (SELECT instance, topic, partition, ts, max(value) AS head FROM s
+      WHERE metric = 'kafka_topic_partition_current_offset' GROUP BY ALL),
+d AS (SELECT *, head < lag(head) OVER (PARTITION BY instance, topic, partition ORDER BY ts) AS fell FROM h),
+e AS (SELECT *, count(*) FILTER (WHERE fell) OVER (PARTITION BY instance, topic, partition ORDER BY ts) AS start FROM d),
+l AS (SELECT consumergroup, instance, topic, partition, ts, max(value) AS lag FROM s
+      WHERE metric = 'kafka_consumergroup_lag' GROUP BY ALL),
+n AS (SELECT l.*, e.start, e.head - l.lag AS read_to
+      FROM l ASOF LEFT JOIN e ON l.instance = e.instance AND l.topic = e.topic AND l.partition = e.partition AND l.ts >= e.ts)
+SELECT n.consumergroup, n.instance, n.topic, n.partition, n.ts, n.lag,
+       CASE WHEN n.lag <= 0 THEN 0 ELSE epoch_us(n.ts - max(e.ts)) / 1e6 END AS waited_s
+FROM n LEFT JOIN e ON n.instance = e.instance AND n.topic = e.topic AND n.partition = e.partition AND n.start = e.start
+                  AND e.ts <= n.ts AND e.head <= n.read_to
+GROUP BY n.consumergroup, n.instance, n.topic, n.partition, n.ts, n.lag
+"""
+
+_DAY_TRAIN = """SELECT *, CAST(sent_time AS DATE) + 1 AS day FROM sensor_data
+  WHERE sent_time >= TIMESTAMP '2026-03-02 00:00:00' AND sent_time < TIMESTAMP '2026-03-15 00:00:00'"""
+
+JOINT_OUTLIERS_SQL = f"""
+WITH train AS ({_DAY_TRAIN}),
+b AS (SELECT * FROM ({_exact_fit("SELECT * FROM train", "2026-03-03 00:00:00", group="machine_id, day")}) WHERE method = 'iqr'),
+fit AS (
+  SELECT machine_id, day, avg(temperature) AS mt, avg(humidity) AS mh, stddev_samp(temperature) AS st,
+         stddev_samp(humidity) AS sh, corr(temperature, humidity) AS r
+  FROM train JOIN b USING (machine_id, day)
+  WHERE isfinite(temperature) AND isfinite(humidity) AND temperature BETWEEN min_temp AND max_temp
+    AND humidity BETWEEN min_humidity AND max_humidity
+  GROUP BY ALL HAVING count(*) >= 30 AND min(temperature) < max(temperature) AND min(humidity) < max(humidity)),
+u AS (
+  SELECT id AS reading_id, d.machine_id, sent_time, temperature, humidity, r, (temperature - mt) / st AS u, (humidity - mh) / sh AS v
+  FROM sensor_data d JOIN fit ON d.machine_id = fit.machine_id AND CAST(sent_time AS DATE) = day
+  WHERE isfinite(temperature) AND isfinite(humidity) AND 1 - r * r >= 1e-9)
+SELECT reading_id, machine_id, sent_time, temperature, humidity, (u*u - 2*r*u*v + v*v) / (1 - r*r) AS distance
+FROM u WHERE (u*u - 2*r*u*v + v*v) / (1 - r*r) > 13.8155
+"""
+
+RANGE_SETTINGS_BACKTEST_SQL = f"""
+WITH RECURSIVE train AS ({_DAY_TRAIN}),
+v AS (SELECT machine_id, day, 't' AS measure, temperature AS x FROM train UNION ALL SELECT machine_id, day, 'h', humidity FROM train),
+f AS (SELECT *, row_number() OVER (PARTITION BY machine_id, day, measure ORDER BY x) AS rn,
+             count(*) OVER (PARTITION BY machine_id, day, measure) AS n FROM v WHERE isfinite(x)),
+p AS (SELECT unnest([0.001, 0.005, 0.01, 0.05]) AS p),
+q AS (SELECT machine_id, day, measure, 'quantile' AS method, CAST(p AS DOUBLE) AS setting,
+             min(x) FILTER (WHERE rn >= greatest(1, ceil(n * p))) AS lo, min(x) FILTER (WHERE rn >= greatest(1, ceil(n * (1 - p)))) AS hi
+      FROM f, p GROUP BY ALL
+      UNION ALL
+      SELECT machine_id, day, measure, 'iqr', k, q1 - k * (q3 - q1), q3 + k * (q3 - q1)
+      FROM (SELECT machine_id, day, measure, min(x) FILTER (WHERE rn >= greatest(1, ceil(n * 0.25))) AS q1,
+                   min(x) FILTER (WHERE rn >= greatest(1, ceil(n * 0.75))) AS q3 FROM f GROUP BY ALL),
+           (SELECT CAST(unnest([1.5, 3, 5, 10]) AS DOUBLE) AS k)),
+s AS (SELECT DISTINCT machine_id, day, method, setting FROM (SELECT DISTINCT machine_id, day FROM train),
+             (SELECT DISTINCT method, setting FROM q)),
+b AS (SELECT s.*, t.lo AS min_temp, t.hi AS max_temp, h.lo AS min_humidity, h.hi AS max_humidity
+      FROM s LEFT JOIN (SELECT * FROM q WHERE measure = 't') t USING (machine_id, day, method, setting)
+             LEFT JOIN (SELECT * FROM q WHERE measure = 'h') h USING (machine_id, day, method, setting)),
+r AS (SELECT r.id, r.machine_id, r.sent_time, b.method, b.setting, {TEMP_FLAG} OR {HUM_FLAG} AS flag
+      FROM sensor_data r JOIN b ON r.machine_id = b.machine_id AND CAST(r.sent_time AS DATE) = b.day),
+k AS (SELECT DISTINCT machine_id, method, setting, sent_time FROM r WHERE flag),
+a AS (SELECT machine_id, method, setting, min(sent_time) AS sent_time FROM k GROUP BY ALL
+      UNION ALL
+      SELECT machine_id, method, setting, next FROM (
+        SELECT a.machine_id, a.method, a.setting, (
+          SELECT min(k.sent_time) FROM k WHERE k.machine_id = a.machine_id AND k.method = a.method AND k.setting = a.setting
+            AND k.sent_time >= a.sent_time + INTERVAL 1 HOUR) AS next FROM a) WHERE next IS NOT NULL),
+c AS (SELECT machine_id, method, setting, count(*) AS alerts FROM a GROUP BY ALL)
+SELECT r.machine_id, r.method, r.setting, count(*) AS scored, count(*) FILTER (WHERE flag) AS flagged, coalesce(max(alerts), 0) AS alerts
+FROM r LEFT JOIN c USING (machine_id, method, setting) GROUP BY ALL
+"""
+
+READINGS_ROLLUP_SQL = """
+SELECT level, machine_id, CAST(date_trunc(level, sent_time) AS TIMESTAMP) AS start, count(*) AS readings,
+       count(*) FILTER (WHERE isfinite(temperature)) AS temp_values, min(temperature) FILTER (WHERE isfinite(temperature)) AS min_temp,
+       max(temperature) FILTER (WHERE isfinite(temperature)) AS max_temp, avg(temperature) FILTER (WHERE isfinite(temperature)) AS mean_temp,
+       count(*) FILTER (WHERE isfinite(humidity)) AS hum_values, min(humidity) FILTER (WHERE isfinite(humidity)) AS min_humidity,
+       max(humidity) FILTER (WHERE isfinite(humidity)) AS max_humidity, avg(humidity) FILTER (WHERE isfinite(humidity)) AS mean_humidity
+FROM sensor_data, (SELECT unnest(['minute', 'hour', 'day']) AS level) WHERE sent_time IS NOT NULL GROUP BY ALL
+"""

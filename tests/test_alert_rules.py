@@ -3,11 +3,12 @@
 import random
 from datetime import datetime, timedelta
 
+import numpy as np
 import pytest
 from pyspark.sql import Row, functions as F
 
 from plantwatch import schemas
-from plantwatch.operators.cooldown import cooldown_alerts
+from plantwatch.operators.cooldown import cooldown_alerts, last_alerts_by_start
 from plantwatch.plans.alerts import render_alerts
 
 T0 = datetime(2026, 3, 1)
@@ -109,3 +110,37 @@ def test_markers_are_not_deduplicated(spark):
     points = anomaly_points(df, "temperature", "2026-03-09", "2026-03-12", "m-1").collect()
     assert [(p.metric, p.value) for p in points] == [("m-1 (anomaly)", 99.0)] * 2
     assert anomaly_points(df, "humidity", "2026-03-09", "2026-03-12", "m-1").count() == 0
+
+
+def test_a_summary_gives_the_last_alert_for_every_start():
+    rnd = random.Random(4)
+    for _ in range(200):
+        times = sorted(rnd.sample(range(1000, 3400), rnd.randint(1, 80)))
+        until, last = last_alerts_by_start(np.array(times), 1000, 100)
+        for due in range(900, 1101):
+            expected, wait = None, due
+            for t in times:
+                if t >= wait:
+                    expected, wait = t, t + 100
+            found = int(np.searchsorted(until, due))
+            assert (int(last[found]) if found < len(last) else None) == expected
+
+
+def test_one_key_runs_in_many_tasks(spark):
+    rows = spark.range(60_000).select(
+        "id", F.lit("A").alias("machine_id"), F.lit("iqr").alias("method"),
+        F.timestamp_seconds(F.col("id") * 61).cast("timestamp_ntz").alias("sent_time"))
+    alerts = cooldown_alerts(rows)
+    assert alerts.columns == rows.columns
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # the data is too small to need several
+    try:
+        per_task = [r["count"] for r in alerts.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(per_task) > 2 and max(per_task) < sum(per_task) / 2
+    assert sorted(r.id for r in alerts.collect()) == list(range(0, 60_000, 60))
+
+
+def test_no_cooldown_lets_every_timed_row_alert(spark):
+    df = log(spark, [(1, "A", "iqr", T0, 1.0, 1.0), (2, "A", "iqr", T0, 1.0, 1.0), (3, "A", "iqr", None, 1.0, 1.0)])
+    assert {r.id for r in cooldown_alerts(df, cooldown=0).collect()} == {1, 2}

@@ -1,13 +1,16 @@
 """Flag rule, scoring scope and verdicts on small hand-made tables."""
 
-from datetime import datetime
+import random
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import Row, functions as F
 
 from plantwatch import schemas
 from plantwatch.functions.flags import out_of_range
+from plantwatch.operators import bounds as B
 from plantwatch.operators import scoring as S
+from plantwatch.plans import detection
 
 NAN = float("nan")
 
@@ -57,3 +60,37 @@ def test_both_methods_give_two_log_rows(spark):
     b = ranges(spark, [(1, "A", 10.0, 20.0, "quantile"), (2, "A", 10.0, 20.0, "iqr")])
     rows = S.log_rows(S.score_machine(readings(spark, [(1, "A", 25.0), (2, "A", 15.0)]), b)).collect()
     assert sorted((r.reading_id, r.method) for r in rows) == [(1, "iqr"), (1, "quantile")]
+
+
+def test_joint_distance_ignores_units_and_order(spark):
+    rng = random.Random(7)
+    day = datetime(2026, 3, 3)
+    rows = []
+    for i in range(400):
+        t = rng.gauss(20, 2)
+        rows.append((i, "A", t, 3 * t + rng.gauss(0, 1), day + timedelta(hours=i % 48)))
+    rows.append((400, "A", 23.0, 51.0, day + timedelta(hours=30)))  # each value is usual, both together are not
+    frame = spark.createDataFrame(rows, "id long, machine_id string, temperature double, humidity double, sent_time timestamp_ntz")
+
+    def distances(readings):
+        train = readings.withColumn("day", F.date_add(F.to_date("sent_time"), 1))
+        fences = B.fit_bounds(train, day, group=["machine_id", "day"]).filter("method = 'iqr'")
+        found = S.joint_outliers(readings.withColumn("day", F.to_date("sent_time")), S.joint_fit(train, fences), 0.0)
+        return {r.reading_id: round(r.distance, 6) for r in found.collect()}
+
+    usual = distances(frame)
+    assert max(usual, key=usual.get) == 400 and usual[400] > 100
+    assert distances(frame.withColumn("temperature", F.col("temperature") * 1.8 + 32)) == usual
+    assert distances(frame.select("id", "machine_id", F.col("humidity").alias("temperature"), F.col("temperature").alias("humidity"),
+                                  "sent_time")) == usual
+
+
+def test_wider_settings_never_flag_more(spark, sf0001):
+    by_machine = {}
+    for r in detection.range_settings_backtest(spark, sf0001).collect():
+        assert r.alerts <= r.flagged <= r.scored
+        by_machine.setdefault((r.machine_id, r.method), []).append((r.setting if r.method == "iqr" else -r.setting, r.flagged))
+    assert by_machine
+    for settings in by_machine.values():
+        flagged = [n for _, n in sorted(settings)]
+        assert len(flagged) == 4 and flagged == sorted(flagged, reverse=True)
