@@ -574,10 +574,10 @@ SELECT as_of, machine_id, method, lag(as_of) OVER w AS previous_as_of, min_temp
 FROM f WINDOW w AS (PARTITION BY machine_id, method ORDER BY as_of)
 """
 
-CONSUMER_TIME_LAG_SQL = """
+CONSUMER_TIME_LAG_SQL = f"""
 WITH s AS (SELECT *, coalesce(labels['instance'], '') AS instance, coalesce(labels['topic'], '') AS topic,
                   coalesce(labels['partition'], '') AS partition, coalesce(labels['consumergroup'], '') AS consumergroup
-           FROM metric_samples WHERE NOT isnan(value)),
+           FROM metric_samples WHERE {_NOT_NAN}),
 h AS (SELECT instance, topic, partition, ts, max(value) AS head FROM s
       WHERE metric = 'kafka_topic_partition_current_offset' GROUP BY ALL),
 d AS (SELECT *, head < lag(head) OVER (PARTITION BY instance, topic, partition ORDER BY ts) AS fell FROM h),
