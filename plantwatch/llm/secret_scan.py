@@ -3,11 +3,16 @@
 Three patterns find assignments, access keys and long hexadecimal strings. A further
 pass takes every long unbroken string shortly behind a sensitive word and measures how
 many bytes it adds to the compressed text around it, with a compressor that already knows common
-identifiers. Words, paths and repeated names cost little; random keys cost nearly as many bytes as they carry.
+identifiers and how often characters come in code. Words, paths and repeated names cost little; random keys cost
+nearly as many bytes as they carry.
 """
 
 from __future__ import annotations
 
+import bisect
+import functools
+import importlib
+import inspect
 import re
 from collections.abc import Iterable, Iterator
 
@@ -24,14 +29,14 @@ HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 #: Words that make a string behind them sensitive, how near it has to start, and how it looks.
 SENSITIVE = re.compile(r"(?i:password|passwd|secret|token|key|credential|auth|bearer|private|signature)", re.ASCII)
 REACH, STRING = 48, re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-#: Identifiers that code uses around keys and tokens; they prime the compressor.
-IDENTIFIERS = b"""access_token refresh_token client_secret client_id api_key apikey secret_key private_key public_key
-authorization bearer password username credential signature session_id request_id user_id account_id database_url
-connection_string environment production staging development localhost configuration application/json content-type
-get_token set_token validate_token token_type expires_in function return import export default const static public
-class String Integer Boolean null undefined true false begin end certificate keystore truststore https http www
-"""
-CONTEXT, LEAST_NOVELTY = 256, 0.7
+#: Modules whose sources show what identifiers, paths and prose look like.
+SOURCES = ("argparse", "configparser", "http.client", "http.server", "urllib.request", "urllib.parse", "logging.config", "smtplib", "ssl",
+           "subprocess", "json.decoder", "hashlib", "hmac", "getpass", "netrc", "imaplib", "ftplib", "shutil", "tarfile", "datetime",
+           "calendar", "email.message", "xmlrpc.client", "unittest.mock")
+DICTIONARY_BYTES = 64 << 10
+#: Characters on both sides that count as surroundings, and the added bytes for each byte from which a string is a secret.
+#: Ordinary names with digits reach about 0.8; random letters and digits start there and mostly exceed 0.9.
+CONTEXT, LEAST_NOVELTY = 256, 0.84
 
 _SPANS = "array<struct<kind:string,start:int,stop:int>>"
 _SPAN_TYPE = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("stop", pa.int32())]))
@@ -44,14 +49,24 @@ def known_shapes(text: str) -> list[tuple[str, int, int]]:
             + [("hex", *m.span()) for m in HEX.finditer(text)])
 
 
+@functools.cache
+def code_dictionary() -> bytes:
+    """A compression dictionary trained on code and the prose in it. It holds common strings and how often each character comes."""
+    import zstandard
+
+    texts = [inspect.getsource(importlib.import_module(name)) for name in SOURCES]
+    parts = [part.encode() for text in texts for part in text.split("\n\n") if part.strip()]
+    return zstandard.train_dictionary(DICTIONARY_BYTES, parts, level=3).as_bytes()
+
+
 class Novelty:
-    """Measures how new a string is to its surroundings."""
+    """Measures how new a string is to its surroundings and to a dictionary."""
 
-    def __init__(self) -> None:
+    def __init__(self, dictionary: bytes) -> None:
         import zstandard
 
-        self._compressor = zstandard.ZstdCompressor(level=3, write_content_size=False, dict_data=zstandard.ZstdCompressionDict(
-            IDENTIFIERS, dict_type=zstandard.DICT_TYPE_RAWCONTENT))
+        self._compressor = zstandard.ZstdCompressor(level=3, write_content_size=False,
+                                                    dict_data=zstandard.ZstdCompressionDict(dictionary))
 
     def share(self, text: str, start: int, stop: int) -> float:
         """The compressed bytes that the string adds to the text around it, for each of its own bytes."""
@@ -62,16 +77,23 @@ class Novelty:
 
 
 def novel_strings(text: str, taken: list[tuple[str, int, int]], novelty: Novelty) -> list[tuple[str, int, int]]:
-    """Incompressible strings behind sensitive words, apart from those inside ``taken`` spans."""
+    """Incompressible strings behind sensitive words, apart from those that overlap ``taken`` spans."""
     found, done = [], 0
+    starts, stops = [], []  # of taken spans, overlapping ones joined
+    for _, start, stop in sorted(taken, key=lambda span: span[1]):
+        if stops and start <= stops[-1]:
+            stops[-1] = max(stops[-1], stop)
+        else:
+            starts.append(start)
+            stops.append(stop)
     for word in SENSITIVE.finditer(text):
         at = max(word.end(), done)
         while (string := STRING.search(text, at, min(len(text), word.end() + REACH + 16))) and string.start() <= word.end() + REACH:
             start, at = string.start(), STRING.match(text, string.start()).end()
             done = at
             mixed = any(c.isdigit() for c in text[start:at]) and any(c.isalpha() for c in text[start:at])
-            if (mixed and not any(a < at and start < b for _, a, b in taken)
-                    and novelty.share(text, start, at) >= LEAST_NOVELTY):
+            before = bisect.bisect_left(starts, at) - 1
+            if mixed and not (before >= 0 and stops[before] > start) and novelty.share(text, start, at) >= LEAST_NOVELTY:
                 found.append(("novel", start, at))
     return found
 
@@ -82,8 +104,10 @@ def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     Positions count characters, the stop is exclusive. A null or empty text has an
     empty list. Repeated rows stay. Other columns are not read.
     """
+    dictionary = code_dictionary()
+
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        novelty = Novelty()
+        novelty = Novelty(dictionary)
         for batch in slices(batches, 1):
             spans = []
             for text in batch.column(1).to_pylist():
@@ -102,11 +126,11 @@ def redact(docs: DataFrame, text_column: str = "text", mark: str = "<secret>") -
 
     Overlapping spans are replaced together. A null text stays null; other columns are untouched.
     """
-    position = docs.columns.index(text_column)
+    position, dictionary = docs.columns.index(text_column), code_dictionary()
     kept = docs.withColumn(text_column, F.col(text_column).cast("string"))
 
     def clean(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        novelty = Novelty()
+        novelty = Novelty(dictionary)
         for batch in slices(batches, position):
             texts = batch.column(position).to_pylist()
             for i, text in enumerate(texts):
