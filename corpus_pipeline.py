@@ -17,14 +17,12 @@ def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies.
-
-    Rows that share an id stay or go together; documents without an id or without words stay.
-    """
-    groups = near_copies.near_copy_groups(docs)
-    key = free_name(docs, "copied_id")
-    copies = groups.filter("id != component").select(F.col("id").alias(key)).distinct()
-    return docs.join(copies, docs["doc_id"] == copies[key], "left_anti")
+    """Keep the first row of each group of near copies, whatever its id; rows without words stay."""
+    key = free_name(docs, "row_number")
+    # Stored, so that a row keeps its number when a task runs again.
+    rows = stored(docs.withColumn(key, F.monotonically_increasing_id()), "numbered-documents")
+    copies = near_copies.near_copy_groups(rows, id_column=key).filter("id != component").select(F.col("id").alias("copy"))
+    return rows.join(copies, rows[key] == copies["copy"], "left_anti").drop(key)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
