@@ -21,21 +21,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from plantwatch.llm.batches import free_name, slices, text_or_empty
-from plantwatch.llm.tokens import encoder
+from plantwatch.llm.tokens import REMEMBERED, encoder
 
 PIECES = "id long, piece int, start long, length long, ids binary"
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = 4096, end_id: int = 1,
-                 id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+                 id_column: str = "doc_id", text_column: str = "text", remembered: int = REMEMBERED) -> DataFrame:
     """Cut each document's ids into pieces of at most ``capacity``.
 
     Returns ``id, piece, start, length, ids``; ``ids`` holds 32-bit little-endian
     integers. A null text counts as empty and gives a piece with the end id alone.
-    Repeated rows are separate documents. Other columns are not read.
+    Repeated rows are separate documents. Other columns are not read. ``remembered`` words are encoded only once per worker;
+    fewer take less memory and more time.
     """
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(vocabulary), np.uint32(end_id).tobytes()
+        encode, end = encoder(vocabulary, remembered), np.uint32(end_id).tobytes()
         for batch in slices(batches, 1):
             rows = []
             for doc, packed in zip(batch.column(0).to_pylist(), encode(batch.column(1).to_pylist())):

@@ -22,6 +22,7 @@ class WordEncoder(dict):
 
     def __init__(self, vocabulary: str):
         super().__init__()
+        self.remembered = REMEMBERED
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -38,7 +39,7 @@ class WordEncoder(dict):
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         """The packed ids of each text."""
-        if len(self) > REMEMBERED:  # stretches still in use come back from the older generation
+        if len(self) > self.remembered:  # stretches still in use come back from the older generation
             self._older = dict(self)
             self.clear()
         return [b"".join(map(self.__getitem__, text.replace("\n", " ").split(" "))) for text in texts]
@@ -50,10 +51,11 @@ def read_vocabulary(path: str) -> str:
         return file.read()
 
 
-def encoder(vocabulary: str) -> Callable[[Iterable[str]], list[bytes]]:
-    """This worker's encoder for ``vocabulary``, kept between tasks."""
+def encoder(vocabulary: str, remembered: int = REMEMBERED) -> Callable[[Iterable[str]], list[bytes]]:
+    """This worker's encoder for ``vocabulary``, kept between tasks. A thousand remembered stretches take about 0.5 MB."""
     key = hash(vocabulary)
     if key not in _workers:
         _workers.clear()
         _workers[key] = WordEncoder(vocabulary)
+    _workers[key].remembered = remembered
     return _workers[key].encode
