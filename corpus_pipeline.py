@@ -46,10 +46,13 @@ def without_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Place each document's ids in sequences of 4,096 tokens, in groups small enough to hold their ids."""
+    """Place each document's ids in sequences of 4,096 tokens.
+
+    Rows carry their ids here, so groups are small, and workers remember fewer encoded words.
+    """
     vocabulary = read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    pieces = packing.token_pieces(docs, vocabulary).withColumnRenamed("id", "doc_id")
-    return packing.pack(pieces, pieces_per_group=15_000, rows=docs.count())
+    pieces = packing.token_pieces(docs, vocabulary, remembered=100_000).withColumnRenamed("id", "doc_id")
+    return packing.pack(pieces, pieces_per_group=8_000, rows=docs.count())
 
 
 STAGES = [
