@@ -44,22 +44,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     Checkpoints, staged tables and stream progress all live below it, so
     they survive the loss of any executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    current = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or current
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder that every "
             "executor can reach")
-    spark.sparkContext.setCheckpointDir(root)
+    if not current:  # setting it again would start another folder below
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
 def ensure_checkpoint_root(spark: SparkSession, fallback: str) -> str:
     """Use the session's checkpoint folder, or ``fallback`` when none is set."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        spark.conf.set("spark.checkpoint.dir", fallback)
+    if not root:  # the setting itself can't be changed in a running session
+        spark.sparkContext.setCheckpointDir(fallback)
     return checkpoint_root(spark)
 
 
