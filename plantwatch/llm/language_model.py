@@ -5,9 +5,10 @@ probability comes from the longest known context. If that context never saw the
 a shorter one, where the bytes already ruled out are excluded. All probabilities are worked out once, after the counts
 are summed over the corpus, so a text is scored by looking up each of its bytes.
 
-Workers get every context of up to two bytes and the most frequent ones of three and of five bytes, which has a
-fixed bound: 2 ** 16 contexts of each length. The counts of all others stay distributed. Bytes behind them are
-gathered, worked out once for each different context and byte, and joined back.
+A context keeps only the bytes that it saw, and one number for the chance of escaping. Workers get every context of up
+to two bytes and the most frequent ones of three and of five bytes, which has a fixed bound: 2 ** 20 bytes seen behind
+contexts of each length. The counts of all others stay distributed. Bytes behind them are gathered, worked out once for
+each different context and byte, and joined back.
 """
 
 from __future__ import annotations
@@ -24,8 +25,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 from plantwatch.llm.batches import slices, stored, text_or_empty
 from plantwatch.llm.hashing import word_hashes
 
-#: Bytes of the longer contexts, and how many of each length are sent to all workers.
-LONGER, CONTEXTS = (3, 5), 1 << 16
+#: Bytes of the longer contexts, and how many different bytes behind contexts of each length are sent to all workers.
+LONGER, HELD = (3, 5), 1 << 20
 DEPTH = LONGER[-1]
 #: Words whose counts are sent to all workers.
 COMMON_WORDS = 1 << 20
@@ -76,95 +77,102 @@ class Tally:
         return keys, counts
 
 
-def blend(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-    """Each context's distribution from its counts and the distributions of its shorter contexts.
-
-    Both have a row per context and a column per byte. Every different byte that a context saw gives half a count to
-    the chance of escaping, which the bytes not yet seen share by the shorter context.
-    """
-    seen = counts > 0
-    total = np.maximum(counts.sum(1, keepdims=True), 1)
-    rest = np.where(seen, 0, shorter)
-    left = rest.sum(1, keepdims=True)
-    given = np.where(left > 0, 0.5, 0.0)
-    escape = given * seen.sum(1, keepdims=True) / total / np.where(left > 0, left, 1)
-    return np.where(seen.any(1, keepdims=True), np.where(seen, (counts - given) / total, rest * escape), shorter)
-
-
-def _logs(rows: np.ndarray) -> np.ndarray:
-    return np.log10(np.maximum(rows, 1e-30)).astype(np.float32)
+def _find(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted value stands in ascending ones, and whether it is there at all."""
+    if not len(ordered):
+        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+    place = np.minimum(np.searchsorted(ordered, wanted), len(ordered) - 1)
+    return place, ordered[place] == wanted
 
 
 @dataclass
 class Level:
-    """Contexts of one length in ascending order, and the log10 probability of each byte behind them."""
+    """Contexts of ``depth`` bytes in ascending order, and the log10 probability of each byte seen behind one.
+
+    The ``escapes`` are added to what the shorter context gives a byte that was not seen.
+    """
 
     depth: int
     contexts: np.ndarray
-    rows: np.ndarray
-
-    def find(self, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The row of each context that ends ``before``, and whether there is one."""
-        own = before & np.uint64((1 << 8 * self.depth) - 1)
-        row = np.minimum(np.searchsorted(self.contexts, own), len(self.contexts) - 1)
-        return row, self.contexts[row] == own
-
-    def score(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The log10 probability of each text and its end without its open bytes, their keys, and their number in each text.
-
-        Open bytes stand behind contexts that are not here.
-        """
-        before, byte, starts = contexts(texts)
-        row, held = self.find(before)
-        values = np.where(held, self.rows[row, byte], 0).astype(np.float64)
-        keys = (before[~held] << np.uint64(8)) | byte[~held]
-        return np.add.reduceat(values, starts), keys.view(np.int64), np.add.reduceat((~held).astype(np.int64), starts)
+    escapes: np.ndarray
+    keys: np.ndarray
+    values: np.ndarray
 
 
 @dataclass
 class Model:
-    """The tree of contexts: a row for each two bytes through ``pairs``, and levels of longer ones."""
+    """The tree of contexts, shorter ones first. A key is the bytes of a context and the byte behind it."""
 
-    pairs: np.ndarray
-    rows: np.ndarray
     levels: list[Level]
 
-    def distributions(self, before: np.ndarray) -> np.ndarray:
-        """Log10 probabilities of all bytes behind each context, by the levels here."""
-        rows = self.rows[self.pairs[(before & np.uint64(0xFFFF)).astype(np.int64)]]
+    def knows(self, depth: int, contexts: np.ndarray) -> np.ndarray:
+        """Whether each context of ``depth`` bytes is here."""
+        known = np.zeros(len(contexts), bool)
         for level in self.levels:
-            row, known = level.find(before)
-            rows[known] = level.rows[row[known]]
-        return rows
+            if level.depth == depth:
+                known |= _find(level.contexts, contexts)[1]
+        return known
 
-    def work_out(self, keys: np.ndarray, n: np.ndarray) -> np.ndarray:
-        """The log10 probability of each key (ascending) from the counts ``n`` of all keys that share its last three bytes of context.
-
-        Counts behind contexts that are here may be left out.
-        """
-        context, byte = keys >> 8, keys & 0xFF
-        short, of = np.unique(context & 0xFFFFFF, return_inverse=True)
-        shorter = 10.0 ** self.distributions(short.astype(np.uint64)).astype(np.float64)
-        fresh = ~self.levels[0].find(short.astype(np.uint64))[1] if self.levels else np.ones(len(short), bool)
-        counts = np.bincount(of * 256 + byte, n, len(short) * 256).reshape(-1, 256)
-        shorter[fresh] = blend(counts[fresh], shorter[fresh])
-        seen, first, row = np.unique(context, return_index=True, return_inverse=True)
-        values = np.empty(len(keys))
-        for start in range(0, len(seen), 4096):
-            stop = min(start + 4096, len(seen))
-            part = slice(*np.searchsorted(row, [start, stop]))
-            counts = np.bincount((row[part] - start) * 256 + byte[part], n[part], (stop - start) * 256).reshape(-1, 256)
-            values[part] = _logs(blend(counts, shorter[of[first[start:stop]]]))[row[part] - start, byte[part]]
+    def log_probabilities(self, keys: np.ndarray) -> np.ndarray:
+        """The log10 probability of each key's byte, by the longest context here that ends the key's context."""
+        values = np.full(len(keys), -np.log10(256))
+        for level in self.levels:
+            if len(level.keys):
+                own = keys & _ending(level.depth)
+                context, known = _find(level.contexts, own >> 8)
+                values = np.where(known, values + level.escapes[context], values)
+                place, seen = _find(level.keys, own)
+                values = np.where(seen, level.values[place], values)
         return values
 
+    def learn(self, depth: int, keys: np.ndarray, n: np.ndarray) -> None:
+        """Add the contexts of ``depth`` bytes that are not here yet, from the counts ``n`` of keys as long or longer.
 
-def _bounded(counts: DataFrame, most: int) -> DataFrame:
-    """The rows with the largest ``n``: all from the smallest power of two on that at most ``most`` rows reach."""
-    sizes = counts.groupBy(F.floor(F.log2("n")).cast("int").alias("level")).count().collect()  # 64 rows at most
-    least, rows = 64, 0
-    for level, count in sorted(((r[0], r[1]) for r in sizes), reverse=True):
-        rows += count
-        if rows > most:
+        Every different byte that a context saw gives half a count to the chance of escaping, which the bytes not
+        seen share in the proportions of the shorter context.
+        """
+        own, row = np.unique(keys & _ending(depth), return_inverse=True)
+        n = np.bincount(row, n, len(own))
+        new = ~self.knows(depth, own >> 8)
+        own, n = own[new], n[new]
+        contexts, first, kinds = np.unique(own >> 8, return_index=True, return_counts=True)
+        if not len(own):
+            return
+        total, given = np.add.reduceat(n, first), np.where(kinds < 256, 0.5, 0.0)
+        left = np.maximum(1 - np.add.reduceat(10.0 ** self.log_probabilities(own), first), 1e-15)
+        escapes = np.log10(np.maximum(given * kinds / total / left, 1e-30))
+        values = np.log10((n - np.repeat(given, kinds)) / np.repeat(total, kinds))
+        self.levels.append(Level(depth, contexts, escapes, own, values))
+
+
+def _ending(depth: int) -> int:
+    """The bits of a key's last ``depth`` bytes of context and its byte."""
+    return (1 << 8 * depth + 8) - 1
+
+
+def score_bytes(model: Model, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The log10 probability of each text and its end without open bytes, then what is open.
+
+    Open bytes stand behind contexts of ``DEPTH`` bytes that are not in the model. Their different keys are given text
+    by text, with how often the text has each, and with the number of keys of each text.
+    """
+    before, byte, starts = contexts(texts)
+    keys, place = np.unique(((before << np.uint64(8)) | byte).view(np.int64), return_inverse=True)
+    known = model.knows(DEPTH, keys >> 8)
+    values = np.where(known, model.log_probabilities(keys), 0)
+    is_open = np.flatnonzero(~known[place])
+    text = np.searchsorted(starts, is_open, "right") - 1
+    pairs, times = np.unique(text * len(keys) + place[is_open], return_counts=True)
+    return np.add.reduceat(values[place], starts), keys[pairs % len(keys)], times, np.bincount(pairs // len(keys), minlength=len(texts))
+
+
+def _bounded(counts: DataFrame, most: int, size: str = "1") -> DataFrame:
+    """The rows with the largest ``n``: all from the smallest power of two on whose sizes add up to ``most`` or less."""
+    sizes = counts.groupBy(F.floor(F.log2("n")).cast("int").alias("level")).agg(F.sum(F.expr(size))).collect()  # 64 rows at most
+    least, total = 64, 0
+    for level, added in sorted(((r[0], r[1]) for r in sizes), reverse=True):
+        total += added
+        if total > most:
             break
         least = level
     return counts.filter(F.col("n") >= F.lit(2.0 ** least))
@@ -172,37 +180,21 @@ def _bounded(counts: DataFrame, most: int) -> DataFrame:
 
 def _fit(grams: DataFrame) -> Model:
     """``grams`` counts (``n``) each ``key``: the ``DEPTH`` bytes of a context and the byte behind it."""
-    short = grams.groupBy(F.col("key").bitwiseAND(0xFFFFFF).alias("key")).agg(F.sum("n").alias("n")).toArrow()  # 2 ** 24 rows at most
-    keys, n = short["key"].to_numpy(), short["n"].to_numpy()
-    single = np.bincount(keys & 0xFFFF, n, 1 << 16).reshape(256, 256)
-    level = blend(single.sum(0, keepdims=True), np.full((1, 256), 1 / 256))
-    level = blend(single, np.repeat(level, 256, 0))
-    pairs = np.tile(np.arange(256), 256)  # a pair never seen has the row of its last byte
-    seen, row = np.unique(keys >> 8, return_inverse=True)
-    pairs[seen] = 256 + np.arange(len(seen))
-    counts = np.bincount(row * 256 + (keys & 0xFF), n, len(seen) * 256).reshape(-1, 256)
-    model = Model(pairs, np.concatenate([_logs(level), _logs(blend(counts, level[seen & 0xFF]))]), [])
-
-    for depth in LONGER:
-        own = grams.groupBy(F.col("key").bitwiseAND((1 << 8 * depth + 8) - 1).alias("key")).agg(F.sum("n").alias("n"))
-        own = own.withColumn("context", F.shiftright("key", 8))
-        frequent = _bounded(own.groupBy("context").agg(F.sum("n").alias("n")), CONTEXTS).select("context")
-        found = own.join(frequent, "context").select("key", "n").toArrow().sort_by("key")
+    def shortened(depth: int) -> DataFrame:
+        return grams.groupBy(F.col("key").bitwiseAND(_ending(depth)).alias("key")).agg(F.sum("n").alias("n"))
+
+    model = Model([])
+    short = shortened(2).toArrow()  # 2 ** 24 rows at most
+    for depth in range(3):
+        model.learn(depth, short["key"].to_numpy(), short["n"].to_numpy())
+    for shorter, depth in zip((2, *LONGER), LONGER):
+        own = (grams if depth == DEPTH else shortened(depth)).withColumn("context", F.shiftright("key", 8))
+        kinds = own.groupBy("context").agg(F.sum("n").alias("n"), F.count("*").alias("kinds"))
+        frequent = _bounded(kinds, HELD, "kinds").select("context")
+        found = own.join(frequent, "context").select("key", "n").toArrow()
         keys, n = found["key"].to_numpy(), found["n"].to_numpy()
-        if model.levels:  # a context needs its shorter one
-            based = model.levels[-1].find((keys >> 8).astype(np.uint64))[1]
-            keys, n = keys[based], n[based]
-        seen, row = np.unique(keys >> 8, return_inverse=True)
-        if not len(seen):
-            break
-        rows = np.empty((len(seen), 256), np.float32)
-        for start in range(0, len(seen), 4096):
-            stop = min(start + 4096, len(seen))
-            part = slice(*np.searchsorted(row, [start, stop]))
-            counts = np.bincount((row[part] - start) * 256 + (keys[part] & 0xFF), n[part], (stop - start) * 256)
-            shorter = 10.0 ** model.distributions(seen[start:stop].astype(np.uint64))
-            rows[start:stop] = _logs(blend(counts.reshape(-1, 256), shorter))
-        model.levels.append(Level(depth, seen.astype(np.uint64), rows))
+        based = model.knows(shorter, keys >> 8 & _ending(shorter) >> 8)  # a context needs its shorter one
+        model.learn(depth, keys[based], n[based])
     return model
 
 
@@ -241,12 +233,7 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
     learned = texts.filter("training")
     counts = stored(learned.select("text").mapInArrow(count, "is_word boolean, key long, n long")
                     .groupBy("is_word", "key").agg(F.sum("n").alias("n")), "language-counts")
-    model = _fit(counts.filter("NOT is_word").select("key", "n"))
-    # Without long contexts there is one that matches nothing.
-    longest = model.levels[1] if len(model.levels) > 1 else Level(DEPTH, np.array([2 ** 64 - 1], np.uint64), np.zeros((1, 256), np.float32))
-    # Each step gets only the part that it reads.
-    held, long_part = (spark.sparkContext.broadcast(part) for part in (longest.contexts.view(np.int64), longest))
-    short_part = spark.sparkContext.broadcast(Model(model.pairs, model.rows, model.levels[:1]))
+    held = spark.sparkContext.broadcast(_fit(counts.filter("NOT is_word").select("key", "n")))
     words = counts.filter("is_word").select("key", "n")
     distinct, n_words = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     n_ends = learned.count()
@@ -266,33 +253,37 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
             found = keys[at] == hashes if len(keys) else np.zeros(len(hashes), bool)
             logs = np.bincount(doc[found], np.log10(seen[at[found]] + 1.0), len(sizes)) + np.log10(n_ends + 1.0)
             rare = np.r_[0, np.cumsum(np.bincount(doc[~found], minlength=len(sizes)))].astype(np.int32)
-            scores, keys_open, n_open = long_part.value.score(lowered)
+            scores, open_keys, times, n_open = score_bytes(held.value, lowered)
+            opened = pa.array(np.r_[0, np.cumsum(n_open)].astype(np.int32))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.arange(row, row + len(sizes))), batch.column(0), batch.column(1), pa.array(sizes + 1),
                  pa.array(np.bincount(doc[found], minlength=len(sizes)) + (n_ends > 0)), pa.array(logs),
                  pa.array(scores), pa.ListArray.from_arrays(pa.array(rare), pa.array(hashes[~found])),
-                 pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(n_open)].astype(np.int32)), pa.array(keys_open))],
-                names=["row", "id", "training", "n_tokens", "n_common", "logs", "score", "rare", "open"])
+                 pa.ListArray.from_arrays(opened, pa.array(open_keys)), pa.ListArray.from_arrays(opened, pa.array(times))],
+                names=["row", "id", "training", "n_tokens", "n_common", "logs", "score", "rare", "key", "times"])
             row += len(sizes)
 
     scored = stored(texts.mapInArrow(score, "row long, id long, training boolean, n_tokens long, n_common long, "
-                                            "logs double, score double, rare array<long>, open array<long>"), "language-scores")
+                                            "logs double, score double, rare array<long>, key array<long>, times array<long>"), "language-scores")
 
     def not_held(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(~np.isin(batch.column(0).to_numpy() >> 8, held.value)))
+            yield batch.filter(pa.array(~held.value.knows(DEPTH, batch.column(0).to_numpy() >> 8)))
 
     def work_out(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values("key")
-        values = short_part.value.work_out(frame["key"].to_numpy(), frame["n"].to_numpy())
-        return pd.DataFrame({"key": frame["key"], "value": values})[frame["n_open"].to_numpy() > 0]
+        keys, n = frame["key"].to_numpy(), frame["n"].to_numpy()
+        model = Model([level for level in held.value.levels if level.depth < DEPTH])
+        for depth in LONGER:
+            model.learn(depth, keys[n > 0], n[n > 0])
+        wanted = keys[frame["is_open"].to_numpy()]
+        return pd.DataFrame({"key": wanted, "value": model.log_probabilities(wanted)})
 
     # Each different open byte is worked out once, beside all counts that share its last three bytes of context.
-    wanted = scored.select("row", F.explode("open").alias("key")).groupBy("row", "key").agg(F.count("*").alias("times"))
+    wanted = scored.select("row", F.inline(F.arrays_zip("key", "times")))
     counted = counts.filter("NOT is_word").select("key", "n").mapInArrow(not_held, "key long, n long")
-    both = stored(counted.withColumn("n_open", F.lit(0)).union(wanted.select("key", F.lit(0), F.lit(1)))
-                  .groupBy("key").agg(F.sum("n").alias("n"), F.max("n_open").alias("n_open")), "open-bytes")
-    bucket = F.pmod(F.xxhash64(F.col("key").bitwiseAND(0xFFFFFFFF - 0xFF)), F.lit(max(1, both.count() // 20_000)))
+    both = stored(counted.withColumn("is_open", F.lit(False)).union(wanted.select("key", F.lit(0), F.lit(True)))
+                  .groupBy("key").agg(F.sum("n").alias("n"), F.max("is_open").alias("is_open")), "open-bytes")
+    bucket = F.pmod(F.xxhash64(F.col("key").bitwiseAND(_ending(LONGER[0]) - 0xFF)), F.lit(max(1, both.count() // 20_000)))
     values = stored(both.groupBy(bucket.alias("bucket")).applyInPandas(work_out, "key long, value double"), "open-values")
     opened = wanted.join(values, "key").groupBy("row").agg(F.sum(F.col("times") * F.col("value")).alias("open_score"))
     # Counts of rare words stay distributed and come by a join.
