@@ -55,12 +55,5 @@ CAPTURE_COLUMNS = ["frame_time", "ip_src_host", "ip_dst_host", "tcp_srcport", "t
 
 CAPTURE = T.StructType([T.StructField(c, T.StringType()) for c in CAPTURE_COLUMNS])
 
-ENVELOPE = T.StructType([
-    T.StructField("machine_id", T.StringType()),
-    T.StructField("topic", T.StringType()),
-    T.StructField("mqtt_msg", T.StringType()),
-    T.StructField("sent_time", T.StringType()),
-])
-
 BOUNDS_COLUMNS = ["min_temp", "max_temp", "min_humidity", "max_humidity"]
 METHODS = ("quantile", "iqr")

@@ -60,14 +60,10 @@ class ProcessorSink(IngestSinks):
     def write(self, batch: DataFrame, batch_id: int) -> None:
         decoded = I.decode_records(I.distinct_records(batch), keep=("value", "timestamp")).persist()
         try:
-            stored = self.stored_readings(decoded, batch_id).persist()
-            self.readings.publish(stored, batch_id)
+            stored = self.stored_readings(decoded, batch_id, carry=("timestamp",)).persist()
+            self.readings.publish(stored.drop("timestamp"), batch_id)
             self.quarantine.publish(I.rejected(decoded).select(*I.RECORD_KEY, "value", "reason"), batch_id)
-            keyed = stored.join(decoded.select(F.col("topic").alias("source_topic"),
-                                               F.col("partition").alias("source_partition"),
-                                               F.col("offset").alias("source_offset"), "timestamp"),
-                                ["source_topic", "source_partition", "source_offset"])
-            scored = S.anomalies(S.score_machine(keyed, self.ranges(), carry=(
+            scored = S.anomalies(S.score_machine(stored, self.ranges(), carry=(
                 "source_topic", "source_partition", "source_offset", "timestamp")))
             rows = scored.select(F.col("source_topic").alias("topic"), F.col("source_partition").alias("partition"),
                                  F.col("source_offset").alias("offset"), "timestamp", "reading_id", "method",
