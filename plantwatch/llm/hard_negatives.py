@@ -176,7 +176,8 @@ def mine(vectors: DataFrame, is_anchor: Column, positives: int = 5, negatives: i
         names = [c for c in blocks.columns if c not in ("size", "block")]
         spread = blocks.select("size", *(F.col(c).alias(f"anchor_{c}") for c in names),
                                F.explode(F.sequence(F.lit(0), F.lit(vector_blocks - 1))).alias("block"))
-        return packed.join(spread, ["size", "block"])
+        # Merged: Spark takes copied blocks for as small as one copy, and would gather them all to broadcast them.
+        return spread.hint("merge").join(packed, ["size", "block"])
 
     anchors = rows.filter(is_anchor)
     order = Window.partitionBy("anchor_id").orderBy(F.desc("score"), "id")

@@ -42,6 +42,13 @@ def test_no_rows_give_no_negatives(spark):
     assert hard_negatives.mine(spark.createDataFrame([], SCHEMA), F.col("id") % 10 == 0).count() == 0
 
 
+def test_copied_blocks_are_not_broadcast(spark, capsys):
+    rows = [(i, [float(i % 5), float(i % 3), 1.0], i % 2, "") for i in range(40)]
+    hard_negatives.mine(spark.createDataFrame(rows, SCHEMA), F.col("id") % 10 == 0).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin [size" in plan and "BroadcastHashJoin [size" not in plan
+
+
 def test_bounds_hold_for_every_score(spark):
     random = np.random.default_rng(4)
     block = hard_negatives.Block.__new__(hard_negatives.Block)
