@@ -1,5 +1,6 @@
 """Streams over folders of several files: restart, replay and reload."""
 
+import os
 import tempfile
 from datetime import datetime, timedelta
 
@@ -140,6 +141,13 @@ def test_stopped_delivery_resumes_without_loss_or_repeats(spark):
     assert got.exceptAll(want).count() == 0
 
 
+def test_resumed_delivery_takes_many_files_at_once(spark):
+    work = tempfile.mkdtemp(prefix="deliver-many-")
+    sparse_log(spark).repartition(40).write.parquet(f"{work}/bus")
+    deliver_records(spark, f"{work}/bus", work)
+    assert len([name for name in os.listdir(f"{work}/checkpoint/commits") if name.isdigit()]) < 20
+
+
 def test_numbers_follow_the_log_over_offset_blocks(spark):
     numbered = number_by_offset(sparse_log(spark), F.lit(7), "n").orderBy("partition", "offset").collect()
     assert [r.n for r in numbered] == list(range(7, 7 + len(numbered)))
