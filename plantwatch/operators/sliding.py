@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from plantwatch.functions.numeric import is_finite
 from plantwatch.functions.times import as_datetime, epoch_micros, ntz
+from plantwatch.session import work_path
 
 KEY = "machine_id"
 #: Bins of equal share, besides narrow ones around the wanted quantiles.
@@ -109,10 +110,13 @@ def sliding_quantiles(readings: DataFrame, measures: Sequence[str], probs: Seque
     values = (readings.filter((F.col(time_col) >= ntz(start)) & (F.col(time_col) < ntz(end)) & F.col(KEY).isNotNull())
               .select(KEY, F.floor(since / (every_seconds * 1_000_000)).cast("int").alias("slot"), F.inline(pairs)))
     edges, n_edges = _edges(values, probs)
+    path = work_path(readings.sparkSession, "edges")
+    edges.write.parquet(path)  # a row per machine and measure; with its size known, readings need not move to meet it
+    edges = readings.sparkSession.read.schema(edges.schema).parquet(path)
     below = F.size(F.filter("edges", lambda edge: edge < F.col("value")))
-    entries = (values.join(edges, [KEY, "measure"], "left")
-               .select(KEY, "measure", "slot", "value", F.when(F.col("value").isNull(), 0).otherwise(below + 1).alias("bin"))
-               .groupBy(KEY, "measure", "slot", "bin", "value").agg(F.count("*").alias("n")).checkpoint())
+    entries = (values.groupBy(KEY, "measure", "slot", "value").agg(F.count("*").alias("n")).join(edges, [KEY, "measure"], "left")
+               .select(KEY, "measure", "slot", F.when(F.col("value").isNull(), 0).otherwise(below + 1).alias("bin"), "value", "n")
+               .checkpoint())
 
     # Stretch k has the runs from k * slots on; a run looks at its own slot and the slots - 1 behind it.
     last = (runs - 1) // slots
@@ -120,15 +124,18 @@ def sliding_quantiles(readings: DataFrame, measures: Sequence[str], probs: Seque
                            F.least(F.floor(F.col("slot") / slots).cast("int"), F.lit(last)))
     spread = entries.withColumn("stretch", F.explode(stretches))
     task = lambda count, *by: F.pmod(F.xxhash64(*by), F.lit(max(1, -(-count // TASK_ROWS)))).alias("task")
-    counts = spread.groupBy(KEY, "measure", "stretch", "slot", "bin").agg(F.sum("n").alias("n")).checkpoint()
+    counts = spread.groupBy(KEY, "measure", "stretch", "slot", "bin").agg(F.sum("n").alias("n"), F.count("*").alias("entries")).checkpoint()
     exact = [Fraction(str(p)) for p in probs]
-    located = (counts.groupBy(task(counts.count(), KEY, "measure", "stretch"))
+    located = (counts.drop("entries").groupBy(task(counts.count(), KEY, "measure", "stretch"))
                .applyInPandas(_locate(exact, slots, runs, n_edges + 2),
                               f"{KEY} string, measure int, stretch int, run int, place int, bin int, rank long").checkpoint())
     cell = [KEY, "measure", "stretch", "bin"]
     wanted = located.filter("bin > 0")
-    needed = spread.join(wanted.select(*cell).distinct(), cell, "left_semi")
-    by = task(wanted.count(), *cell)
+    cells = wanted.select(*cell).distinct()
+    needed = spread.join(cells, cell, "left_semi")
+    # The places asked for depend on the schedule alone, the values to look at grow with the readings.
+    n_needed = counts.join(cells, cell, "left_semi").agg(F.coalesce(F.sum("entries"), F.lit(0))).first()[0]
+    by = task(wanted.count() + n_needed, *cell)
     picked = (wanted.groupBy(by).cogroup(needed.groupBy(by))
               .applyInPandas(_pick(slots), f"{KEY} string, measure int, run int, place int, value double"))
     found = picked.unionByName(located.filter("bin = 0").select(KEY, "measure", "run", "place", F.lit(None).cast("double").alias("value")))

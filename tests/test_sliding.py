@@ -48,6 +48,23 @@ def test_sliding_quantiles_match_brute_force(spark, monkeypatch, task_rows, cell
     assert got == expected
 
 
+def test_many_readings_are_spread_over_tasks(spark, monkeypatch):
+    pick = sliding._pick
+
+    def limited(slots):
+        def few(wanted, values):
+            assert len(values) <= 3000
+            return pick(slots)(wanted, values)
+        return few
+
+    monkeypatch.setattr(sliding, "TASK_ROWS", 500)
+    monkeypatch.setattr(sliding, "_pick", limited)
+    frame = spark.range(40_000).selectExpr(
+        "'busy' machine_id", "rand(1) temperature", "rand(2) humidity", "timestamp_ntz'2026-03-02 00:00:00' - make_dt_interval(0, 0, 0, id % 3600 + 1) sent_time")
+    found = sliding.sliding_quantiles(frame, ["temperature", "humidity"], PROBS, FIRST, 3, 300, 3600).collect()
+    assert len(found) == 3
+
+
 def test_drift_matches_reference_sql(spark, sf0001):
     got = fitting.bounds_drift(spark, sf0001)
     assert_same_rows(got, duck(sf0001, ref.BOUNDS_DRIFT_SQL))
