@@ -6,12 +6,14 @@ windows with one representative form a stretch, about one for every 85 bytes. St
 is unique are settled at once, and so are stretches found twice as a whole. What is left are
 the ends of repeated passages: their distinct texts are joined in buckets, and each bucket's enhanced suffix
 array gives the maximal repeats with all their places. A passage inside very many texts has more ends than a bucket
-holds; their windows are counted one by one instead, each wherever its own hash leads.
+holds. They are cut into finer stretches by longer short strings, and most of these are unique or found twice as a whole;
+only the one around the end of the passage is cut again, until the short strings are as long as the windows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -27,8 +29,10 @@ SEED, BUCKET_BYTES = 32, 1 << 20
 _STRETCHES = "text_key long, start int, stop int, seed long, whole long"
 
 
-def stretches(data: np.ndarray, ends: np.ndarray, least: int) -> tuple[np.ndarray, ...]:
-    """``start, stop, seed, whole`` of each stretch of joined texts that end before ``ends``, a separator behind each."""
+def stretches(texts: list[bytes], least: int, size: int = SEED) -> tuple[np.ndarray, ...]:
+    """``text, start, stop, seed, whole`` of each stretch of the texts; strings of ``size`` bytes represent the windows."""
+    data = np.frombuffer(b"\xff".join([*texts, b""]), np.uint8)
+    ends = np.cumsum([len(text) + 1 for text in texts]) - 1
     inside = np.zeros(len(data) + 1, np.int64)
     starts = np.r_[0, ends[:-1] + 1]
     fitting = ends - starts >= least
@@ -36,12 +40,12 @@ def stretches(data: np.ndarray, ends: np.ndarray, least: int) -> tuple[np.ndarra
     np.add.at(inside, ends[fitting] - least + 1, -1)
     window = np.flatnonzero(np.cumsum(inside)[:-1])  # where a whole window starts
     if not len(window):
-        return (np.empty(0, np.int64),) * 2 + (np.empty(0, np.uint64),) * 2
+        return (np.empty(0, np.int64),) * 5
     strings = Substrings(data)
-    hashes = strings.windows(SEED)
+    hashes = strings.windows(size)
     place_bits = np.uint64(int(len(data)).bit_length())
     lowest = (hashes >> place_bits << place_bits) | np.arange(len(hashes), dtype=np.uint64)
-    span, reach = 1, least - SEED + 1
+    span, reach = 1, least - size + 1
     while 2 * span <= reach:
         lowest, span = np.minimum(lowest[:-span], lowest[span:]), 2 * span
     if span < reach:
@@ -50,7 +54,8 @@ def stretches(data: np.ndarray, ends: np.ndarray, least: int) -> tuple[np.ndarra
     first = np.flatnonzero(np.r_[True, (seeds[1:] != seeds[:-1]) | (np.diff(window) > 1)])
     last = np.r_[first[1:] - 1, len(window) - 1]
     start, stop = window[first], window[last] + least
-    return start, stop, hashes[seeds[first]], strings.hashes(start, stop)
+    text = np.searchsorted(ends, start, "right")
+    return text, start - starts[text], stop - starts[text], hashes[seeds[first]].view(np.int64), strings.hashes(start, stop).view(np.int64)
 
 
 def _keyed(docs: DataFrame, text_column: str) -> DataFrame:
@@ -58,6 +63,35 @@ def _keyed(docs: DataFrame, text_column: str) -> DataFrame:
     return docs.select(F.xxhash64(text).alias("text_key"), text.alias("text"))
 
 
+def _settled(found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stretches found twice as a whole, and an ``example`` of each different one where a seed has several.
+
+    Only the examples need their texts compared. ``n`` is how often each was found.
+    """
+    shared_seeds = found.groupBy("seed").agg(F.count("*").alias("n")).filter("n > 1").select("seed")
+    shared = stored(found.join(shared_seeds, "seed"), "shared-stretches")
+    distinct = shared.groupBy("seed", "whole").agg(
+        F.count("*").alias("n"), F.min(F.struct(*(c for c in found.columns if c not in ("seed", "whole")))).alias("example"))
+    twice = shared.join(distinct.filter("n > 1").select("seed", "whole"), ["seed", "whole"]).select("text_key", "start", "stop")
+    return twice, distinct.join(distinct.groupBy("seed").agg(F.count("*").alias("kinds")).filter("kinds > 1"), "seed")
+
+
+def _finer(parts: DataFrame, least: int, size: int) -> DataFrame:
+    """Cut the stretches ``text_key, start, bytes`` into finer ones, by strings of ``size`` bytes; each carries its bytes."""
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 2, 1 << 20):
+            texts = batch.column(2).to_pylist()
+            row, start, stop, seed, whole = stretches(texts, least, size)
+            shift = batch.column(1).to_numpy()[row]
+            own = [texts[i][a:b] for i, a, b in zip(row.tolist(), start.tolist(), stop.tolist())]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(batch.column(0).to_numpy()[row]), pa.array((start + shift).astype(np.int32)),
+                 pa.array((stop + shift).astype(np.int32)), pa.array(seed), pa.array(whole), pa.array(own, pa.binary())],
+                names=["text_key", "start", "stop", "seed", "whole", "bytes"])
+
+    return parts.select("text_key", "start", "bytes").mapInArrow(cut, f"{_STRETCHES}, bytes binary")
+
+
 def repeated_spans(docs: DataFrame, least: int = 200, text_column: str = "text") -> DataFrame:
     """``text_key, spans``: the byte ranges of each text that are covered by repeated strings of ``least`` bytes.
 
@@ -65,27 +99,12 @@ def repeated_spans(docs: DataFrame, least: int = 200, text_column: str = "text")
     """
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 1, 2 << 20):
-            texts = [text.encode() for text in batch.column(1).to_pylist()]
-            data = np.frombuffer(b"\xff".join([*texts, b""]), np.uint8)
-            ends = np.cumsum([len(text) + 1 for text in texts]) - 1
-            start, stop, seed, whole = stretches(data, ends, least)
-            doc = np.searchsorted(ends, start, "right")
-            offset = np.r_[0, ends[:-1] + 1][doc]
+            doc, start, stop, seed, whole = stretches([text.encode() for text in batch.column(1).to_pylist()], least)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(batch.column(0).to_numpy()[doc]), pa.array((start - offset).astype(np.int32)),
-                 pa.array((stop - offset).astype(np.int32)), pa.array(seed.view(np.int64)), pa.array(whole.view(np.int64))],
-                names=["text_key", "start", "stop", "seed", "whole"])
-
-    found = stored(_keyed(docs, text_column).mapInArrow(cut, _STRETCHES), "stretches")
-    shared_seeds = found.groupBy("seed").agg(F.count("*").alias("n")).filter("n > 1").select("seed")
-    shared = stored(found.join(shared_seeds, "seed"), "shared-stretches")
+                [pa.array(batch.column(0).to_numpy()[doc]), pa.array(start.astype(np.int32)), pa.array(stop.astype(np.int32)),
+                 pa.array(seed), pa.array(whole)], names=["text_key", "start", "stop", "seed", "whole"])
 
-    distinct = shared.groupBy("seed", "whole").agg(
-        F.count("*").alias("n"), F.min(F.struct("text_key", "start", "stop")).alias("example"))
-    twice = shared.join(distinct.filter("n > 1").select("seed", "whole"), ["seed", "whole"]).select("text_key", "start", "stop")
-
-    # Only seeds with several different stretches need their texts compared.
-    contested = distinct.join(distinct.groupBy("seed").agg(F.count("*").alias("kinds")).filter("kinds > 1"), "seed")
+    twice, contested = _settled(stored(_keyed(docs, text_column).mapInArrow(cut, _STRETCHES), "stretches"))
     wanted = contested.groupBy("example.text_key").agg(
         F.collect_list(F.struct("seed", "example.start", "example.stop", (F.col("n") == 1).alias("single"))).alias("wanted"))
 
@@ -100,36 +119,20 @@ def repeated_spans(docs: DataFrame, least: int = 200, text_column: str = "text")
     parts = (texts.join(wanted, "text_key")
              .select("text_key", F.encode("text", "UTF-8").alias("bytes"), F.explode("wanted").alias("part"))
              .select("text_key", "part.*", F.expr("substring(bytes, part.start + 1, part.stop - part.start)").alias("bytes")))
-    parts = stored(parts, "contested-stretches")
-    sizes = parts.groupBy("seed").agg(F.sum(F.length("bytes")).alias("size"))
-    crowded = stored(sizes.filter(F.col("size") > BUCKET_BYTES).select("seed"), "crowded-seeds")
-    few = parts.join(crowded, "seed", "left_anti")
-    size = few.agg(F.sum(F.length("bytes"))).first()[0] or 0
-
-    def windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 3, 1 << 18):
-            texts = batch.column(3).to_pylist()
-            lengths = np.array([len(text) for text in texts])
-            counts = lengths - least + 1
-            row = np.repeat(np.arange(len(texts)), counts)
-            inside = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-            at = (np.cumsum(lengths) - lengths)[row] + inside
-            hashes = Substrings(np.frombuffer(b"".join(texts), np.uint8)).hashes(at, at + least)
-            start = batch.column(1).to_numpy()[row]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(batch.column(0).to_numpy()[row]), pa.array(start), pa.array((start + inside).astype(np.int32)),
-                 batch.column(2).take(pa.array(row)), pa.array(hashes.view(np.int64))],
-                names=["text_key", "stretch", "at", "single", "hash"])
-
-    @F.pandas_udf("array<struct<start:int,stop:int>>")
-    def joined(places: pd.Series) -> pd.Series:
-        return places.map(lambda found: [{"start": start, "stop": stop} for start, stop in merge((at, at + least) for at in found)])
-
-    counted = stored(parts.join(crowded, "seed").select("text_key", "start", "single", "bytes").mapInArrow(
-        windows, "text_key long, stretch int, at int, single boolean, hash long"), "windows")
-    again = counted.groupBy("hash").agg(F.count("*").alias("n")).filter("n > 1").select("hash")
-    inner = (counted.filter("single").join(again, "hash").groupBy("text_key", "stretch").agg(F.collect_list("at").alias("places"))
-             .select("text_key", F.inline(joined("places"))))
+    found, few, size = [twice], [], SEED
+    while True:
+        parts = stored(parts.select("text_key", "seed", "start", "single", "bytes"), "contested-stretches")
+        sizes = parts.groupBy("seed").agg(F.sum(F.length("bytes")).alias("size"))
+        crowded = stored(sizes.filter(F.col("size") > BUCKET_BYTES).select("seed"), "crowded-seeds")
+        few.append(parts.join(crowded, "seed", "left_anti"))
+        if crowded.isEmpty():  # at the latest when the strings are whole windows, which have one kind of stretch each
+            break
+        size = least - (least - size) // 4
+        twice, contested = _settled(stored(_finer(parts.join(crowded, "seed"), least, size), "finer-stretches"))
+        found.append(twice)
+        parts = contested.select("seed", (F.col("n") == 1).alias("single"), "example.*")
+    few = reduce(DataFrame.union, few)
+    room = few.agg(F.sum(F.length("bytes"))).first()[0] or 0
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
         lengths = frame["bytes"].str.len().to_numpy()
@@ -146,9 +149,9 @@ def repeated_spans(docs: DataFrame, least: int = 200, text_column: str = "text")
         spans = pd.DataFrame({"text_key": frame["text_key"].to_numpy()[row], "start": starts + shift, "stop": stops + shift})
         return spans[frame["single"].to_numpy()[row]].astype({"start": "int32", "stop": "int32"})
 
-    bucket = F.pmod("seed", F.lit(max(1, size // BUCKET_BYTES))).alias("bucket")
+    bucket = F.pmod("seed", F.lit(max(1, room // BUCKET_BYTES))).alias("bucket")
     ends = few.groupBy(bucket).applyInPandas(compare, "text_key long, start int, stop int")
-    return twice.union(ends).union(inner).groupBy("text_key").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+    return reduce(DataFrame.union, [*found, ends]).groupBy("text_key").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
 
 
 def merge(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:

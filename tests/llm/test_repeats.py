@@ -30,3 +30,24 @@ def test_ends_of_a_common_passage_are_spread(spark, monkeypatch):
             if seen[text[i:i + least]] > 1:
                 hit[i:i + least] = True
         assert bytes(row.kept) == np.frombuffer(text.encode(), np.uint8)[~hit].tobytes()
+
+
+def test_ends_of_a_common_passage_give_few_rows(spark, monkeypatch):
+    # All texts are made up for the test.
+    letters, write, written = random.Random(5), repeats.stored, {}
+    prose = lambda n: "".join(letters.choices("abcdefgh ", k=n))
+    passage = prose(300)
+
+    def counted(rows, name):
+        rows = write(rows, name)
+        written[name] = max(written.get(name, 0), rows.count())
+        return rows
+
+    monkeypatch.setattr(repeats, "BUCKET_BYTES", 1 << 12)
+    monkeypatch.setattr(repeats, "stored", counted)
+    texts = [(i, prose(150) + passage + prose(150)) for i in range(300)]
+    seen = Counter(t[i:i + 200] for _, t in texts for i in range(len(t) - 199))
+    again = [[(i, i + 200) for i in range(len(t) - 199) if seen[t[i:i + 200]] > 1] for _, t in texts]
+    found = repeats.repeated_spans(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted(repeats.merge((s.start, s.stop) for s in row.spans) for row in found) == sorted(map(repeats.merge, again))
+    assert max(written.values()) < 20 * len(texts), written
