@@ -149,7 +149,7 @@ def repeated_spans(docs: DataFrame, least: int = 200, text_column: str = "text")
         spans = pd.DataFrame({"text_key": frame["text_key"].to_numpy()[row], "start": starts + shift, "stop": stops + shift})
         return spans[frame["single"].to_numpy()[row]].astype({"start": "int32", "stop": "int32"})
 
-    bucket = F.pmod("seed", F.lit(max(1, room // BUCKET_BYTES))).alias("bucket")
+    bucket = F.pmod("seed", F.lit(room // BUCKET_BYTES + 1)).alias("bucket")
     ends = few.groupBy(bucket).applyInPandas(compare, "text_key long, start int, stop int")
     return reduce(DataFrame.union, [*found, ends]).groupBy("text_key").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
 

@@ -1,6 +1,7 @@
 """A passage inside so many texts that no task can hold all of its ends."""
 
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -51,3 +52,14 @@ def test_ends_of_a_common_passage_give_few_rows(spark, monkeypatch):
     found = repeats.repeated_spans(spark.createDataFrame(texts, "doc_id long, text string")).collect()
     assert sorted(repeats.merge((s.start, s.stop) for s in row.spans) for row in found) == sorted(map(repeats.merge, again))
     assert max(written.values()) < 20 * len(texts), written
+
+
+def test_a_suffix_array_takes_bounded_memory():
+    data = np.random.default_rng(2).integers(97, 123, 1 << 18).astype(np.uint8)
+    tracemalloc.start()
+    try:
+        assert not list(repeats.maximal_repeats(data, 200, 400))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 90 * len(data), peak / len(data)
