@@ -181,6 +181,8 @@ def remove_repeats(docs: DataFrame, least: int = 200, text_column: str = "text")
         return found.map(lambda spans: [] if spans is None else [
             {"start": start, "stop": stop} for start, stop in merge((s["start"], s["stop"]) for s in spans)])
 
+    # A filter on the result must not work it out a second time, in more Python workers.
+    merged = merged.asNondeterministic()
     joined = docs.withColumn(key, F.xxhash64(text_or_empty(text_column))).join(spans, key, "left").drop(key)
     data = F.encode(text_or_empty(text_column), "UTF-8")
     whole = joined.withColumn(removed, merged(removed))

@@ -63,3 +63,12 @@ def test_a_suffix_array_takes_bounded_memory():
     finally:
         tracemalloc.stop()
     assert peak < 90 * len(data), peak / len(data)
+
+
+def test_a_filter_on_removed_ranges_does_not_work_them_out_again(spark):
+    # All texts are made up for the test.
+    docs = spark.createDataFrame([(0, "river " * 60), (1, "stone")], "doc_id long, text string")
+    left = repeats.remove_repeats(docs).filter("size(removed) = 0 OR trim(text) != ''")
+    plan = left._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("merged(") == 1
+    assert left.count() == 2
