@@ -3,6 +3,7 @@
 The vocabularies used here drop white space, so no token crosses a space or a
 line feed. Each distinct stretch between those is encoded once per Python
 worker and then looked up; the ids are those of encoding the whole text.
+They also ignore case and part a letter from the punctuation behind it, so "Word," takes the ids of "word" and ",".
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from collections.abc import Callable, Iterable
 
 #: Stretches remembered per worker and generation, and the longest one worth remembering.
 REMEMBERED, REMEMBERED_CHARS = 500_000, 64
+#: Punctuation that often stands behind a word.
+MARKS = ".,;:!?"
 
 _workers: dict[int, "WordEncoder"] = {}
 
@@ -32,17 +35,25 @@ class WordEncoder(dict):
     def __missing__(self, stretch: str) -> bytes:
         packed = self._older.get(stretch)
         if packed is None:
-            packed = array("I", self._tokenizer.encode(stretch, add_special_tokens=False).ids).tobytes()
+            word = stretch.rstrip(MARKS)
+            plain = word.lower()
+            if plain != stretch and plain[-1:].isalpha() and word.isascii():  # accents may join small and capital letters differently
+                packed = self[plain] + (self[stretch[len(word):]] if word != stretch else b"")
+            else:
+                packed = array("I", self._tokenizer.encode(stretch, add_special_tokens=False).ids).tobytes()
         if len(stretch) <= REMEMBERED_CHARS:
             self[stretch] = packed
         return packed
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         """The packed ids of each text."""
+        return [self._encode(text) for text in texts]
+
+    def _encode(self, text: str) -> bytes:
         if len(self) > self.remembered:  # stretches still in use come back from the older generation
             self._older = dict(self)
             self.clear()
-        return [b"".join(map(self.__getitem__, text.replace("\n", " ").split(" "))) for text in texts]
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 def read_vocabulary(path: str) -> str:
