@@ -30,6 +30,10 @@ LONGER, HELD = (3, 5), 1 << 20
 DEPTH = LONGER[-1]
 #: Words whose counts are sent to all workers.
 COMMON_WORDS = 1 << 20
+#: What a worker holds while it counts: text bytes looked at together, keys not merged yet, and different keys.
+SLICE, PENDING, COUNTED = 1 << 19, 1 << 19, 1 << 20
+#: Rows that a worker hands over together.
+HANDED_OVER = 1 << 16
 #: A byte that UTF-8 never uses; it stands before and behind every text.
 END = 0xFF
 _LOWER = bytes(range(256)).replace(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
@@ -56,23 +60,33 @@ def contexts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 class Tally:
-    """Counts keys, holding each distinct one once."""
+    """Counts keys, holding each distinct one once and at most ``PENDING`` others until they are merged."""
 
     def __init__(self) -> None:
-        self._keys, self._counts, self.size = [], [], 0
+        self._keys, self._counts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+        self._pending, self.size = 0, 0
 
     def add(self, keys: np.ndarray) -> None:
         keys, counts = np.unique(keys, return_counts=True)
         self._keys.append(keys)
         self._counts.append(counts)
-        self.size += len(keys)
+        self._pending += len(keys)
+        if self._pending > PENDING:
+            self._merge()
+
+    def _merge(self) -> None:
+        keys, counts = np.concatenate(self._keys), np.concatenate(self._counts)
+        self._keys, self._counts = [], []
+        order = np.argsort(keys, kind="stable")
+        keys, counts = keys[order], counts[order]
+        first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][:len(keys)])
+        self._keys, self._counts = [keys[first]], [np.add.reduceat(counts, first) if len(first) else counts]
+        self._pending, self.size = 0, len(first)
 
     def take(self) -> tuple[np.ndarray, np.ndarray]:
         """All keys and their counts; the tally is empty afterwards."""
-        if not self._keys:
-            return np.empty(0, np.uint64), np.empty(0, np.int64)
-        keys, inverse = np.unique(np.concatenate(self._keys), return_inverse=True)
-        counts = np.bincount(inverse, np.concatenate(self._counts)).astype(np.int64)
+        self._merge()
+        keys, counts = self._keys[0], self._counts[0]
         self.__init__()
         return keys, counts
 
@@ -214,21 +228,23 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, grams = Tally(), Tally()
 
-        def emptied(tally: Tally, is_word: bool) -> pa.RecordBatch:
+        def emptied(tally: Tally) -> Iterator[pa.RecordBatch]:
             keys, counts = tally.take()
-            return pa.RecordBatch.from_arrays([pa.array([is_word] * len(keys), pa.bool_()), pa.array(keys.view(np.int64)), pa.array(counts)],
-                                              names=["is_word", "key", "n"])
+            for at in range(0, len(keys), HANDED_OVER):
+                key, n = keys[at:at + HANDED_OVER].view(np.int64), counts[at:at + HANDED_OVER]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(key), tally is words)), pa.array(key), pa.array(n)],
+                                                 names=["is_word", "key", "n"])
 
-        for batch in slices(batches, 0, 2 << 20):
+        for batch in slices(batches, 0, SLICE):
             lowered = _lower(batch.column(0).to_pylist())
             words.add(word_hashes(lowered)[0])
             before, byte, _ = contexts(lowered)
             grams.add((before << np.uint64(8)) | byte)
             for tally in (words, grams):
-                if tally.size > 4_000_000:
-                    yield emptied(tally, tally is words)
-        yield emptied(words, True)
-        yield emptied(grams, False)
+                if tally.size > COUNTED:
+                    yield from emptied(tally)
+        yield from emptied(words)
+        yield from emptied(grams)
 
     learned = texts.filter("training")
     counts = stored(learned.select("text").mapInArrow(count, "is_word boolean, key long, n long")
@@ -245,7 +261,7 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, seen = common_words.value
         row = TaskContext.get().partitionId() << 33
-        for batch in slices(batches, 2, 2 << 20):
+        for batch in slices(batches, 2, SLICE):
             lowered = _lower(batch.column(2).to_pylist())
             hashes, sizes = word_hashes(lowered)
             hashes, doc = hashes.view(np.int64), np.repeat(np.arange(len(sizes)), sizes)

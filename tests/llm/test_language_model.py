@@ -65,3 +65,14 @@ def test_chances_behind_every_context_add_up_to_one():
         model.learn(depth, keys, n)
     for context in (0x6161, 0x6268, 0x0061, 0x0000):
         assert (10 ** model.log_probabilities(context * 256 + np.arange(256))).sum() == pytest.approx(1)
+
+
+def test_a_tally_holds_repeated_keys_once(monkeypatch):
+    monkeypatch.setattr(language_model, "PENDING", 100)
+    tally, keys = language_model.Tally(), np.arange(50, dtype=np.uint64)
+    for _ in range(200):
+        tally.add(np.r_[keys, keys[:10]])
+        assert sum(map(len, tally._keys)) <= 50 + 150
+    found, counts = tally.take()
+    assert found.tolist() == keys.tolist() and counts.tolist() == [400] * 10 + [200] * 40
+    assert [len(x) for x in tally.take()] == [0, 0]
